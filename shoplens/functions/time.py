@@ -79,7 +79,7 @@ def age_years(birthday_text: Column, as_of: str | _dt.datetime) -> Column:
     birthday is absent or not a ``yyyy-MM-dd`` date.
     """
     valid = birthday_text.rlike(r"^\d{4}-\d{2}-\d{2}$")
-    day = F.try_to_date(birthday_text, F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(birthday_text, "yyyy-MM-dd")
     born_ms = F.unix_date(day).cast("bigint") * _MS_PER_DAY
     elapsed = F.lit(to_epoch_ms(as_of)) - born_ms
     # Integer division truncates toward zero for both signs.

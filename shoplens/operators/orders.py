@@ -95,9 +95,10 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
 
     A partial aggregate, so a re-sent message collapses map-side.
     """
-    best = F.max(F.struct("kafka_time", "log_partition", "log_offset", "pos", "row")).alias("w")
-    return rows.groupBy("_id").agg(best).select(F.col("_id").alias("id"), F.col("w.row").alias("row"),
-                                                F.col("w.kafka_time").alias("kafka_time"))
+    order = F.struct("kafka_time", "log_partition", "log_offset", "pos")
+    return rows.groupBy("_id").agg(
+        F.max_by("row", order).alias("row"), F.max("kafka_time").alias("kafka_time")
+    ).withColumnRenamed("_id", "id")
 
 
 def bind_headers(latest: DataFrame) -> DataFrame:

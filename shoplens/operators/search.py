@@ -199,3 +199,44 @@ def shares_compat(hits: DataFrame, age_buckets: int = 10, gender_buckets: int =
     # Two single-row aggregates side by side: one row each, so the join is one-to-one.
     both = age_row.withColumn("_k", F.lit(1)).join(gender_row.withColumn("_k", F.lit(1)), "_k")
     return shares_rows(both, AGE_BANDS, chart="age").unionByName(shares_rows(both, GENDER_NAMES, chart="gender"))
+
+
+def request_terms(requests: DataFrame, keyword_col: str = "keyword") -> DataFrame:
+    """Add ``q``, the sorted distinct tokens of each request's keyword."""
+    return requests.withColumn("q", F.array_sort(F.array_distinct(tokens(F.col(keyword_col)))))
+
+
+def batch_hits(queries: DataFrame, docs: DataFrame) -> DataFrame:
+    """Hits of many ``(dt, q)`` queries at once, through an inverted index.
+
+    ``docs`` carry ``dt``, ``detail_id``, ``_tokens`` and the fields reports
+    need.  Each query is probed only by the posting list of its rarest term
+    and then checked for the other terms, so no query meets rows that cannot
+    match, and no pair of all queries and all rows is formed.  Returns hits
+    with ``n_docs``/``avgdl`` of their day and the term statistics used for
+    scoring.
+    """
+    postings = docs.select("*", F.explode(F.array_distinct("_tokens")).alias("t"))
+    term_docs = postings.groupBy("dt", "t").agg(F.count(F.lit(1)).alias("n_with"))
+    q_terms = queries.select("dt", "q", F.explode("q").alias("t")).join(term_docs, ["dt", "t"], "left")
+    rarest = q_terms.groupBy("dt", "q").agg(
+        F.min_by("t", F.struct(F.coalesce("n_with", F.lit(0)), "t")).alias("t"),
+        F.min(F.coalesce("n_with", F.lit(0))).alias("_n"),
+    ).where(F.col("_n") > 0).drop("_n")
+    cand = rarest.join(postings, ["dt", "t"]).drop("t")
+    return cand.where(holds_all(F.col("_tokens"), F.col("q")))
+
+
+def batch_scores(hits: DataFrame, docs: DataFrame) -> DataFrame:
+    """BM25 score of every (query, hit) from per-day statistics, the same formula as :func:`relevance`."""
+    day_stats = docs.groupBy("dt").agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("_tokens")).alias("avgdl"))
+    postings = docs.select("dt", F.explode(F.array_distinct("_tokens")).alias("t"))
+    term_docs = postings.groupBy("dt", "t").agg(F.count(F.lit(1)).alias("n_with"))
+    per_term = hits.select("dt", "q", "detail_id", "_tokens", F.explode("q").alias("t"))
+    joined = per_term.join(term_docs, ["dt", "t"]).join(day_stats, "dt")
+    contrib = joined.select(
+        "dt", "q", "detail_id",
+        bm25_term(idf(F.col("n_docs"), F.col("n_with")), term_count(F.col("_tokens"), F.col("t")),
+                  F.size("_tokens"), F.col("avgdl")).alias("c"),
+    )
+    return contrib.groupBy("dt", "q", "detail_id").agg(deterministic_sum(F.collect_list("c")).alias("score"))

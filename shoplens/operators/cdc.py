@@ -214,7 +214,16 @@ def cell_updates(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-SEQ_TYPE = "struct<src:int,es:bigint,log_partition:int,log_offset:bigint,pos:int>"
+# Order key of a cell update: snapshot (src 0) before changes (src 1), then commit order.
+SEQ_TYPE = T.StructType(
+    [
+        T.StructField("src", T.IntegerType(), False),
+        T.StructField("es", T.LongType()),
+        T.StructField("log_partition", T.IntegerType()),
+        T.StructField("log_offset", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+    ]
+)
 
 
 def snapshot_updates(snapshot: DataFrame, key: str = "id") -> DataFrame:

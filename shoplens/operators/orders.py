@@ -101,9 +101,16 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
     ).withColumnRenamed("_id", "id")
 
 
-def bind_headers(latest: DataFrame) -> DataFrame:
-    """Typed header columns from a row map, plus the creation date and hour split from its text."""
+POSITION_COLUMNS = ["kafka_time", "log_partition", "log_offset", "pos"]
+
+
+def bind_headers(latest: DataFrame, keep: bool = False) -> DataFrame:
+    """Typed header columns from a row map, plus the creation date and hour split from its text.
+
+    With ``keep`` the message position columns are carried along.
+    """
     r = F.col("row")
+    extra = POSITION_COLUMNS if keep else []
 
     def txt(name: str) -> Column:
         return F.try_element_at(r, F.lit(name))
@@ -121,12 +128,17 @@ def bind_headers(latest: DataFrame) -> DataFrame:
         txt("operate_time").alias("operate_time"),
         split_create_date(create_time).alias("create_date"),
         split_create_hour(create_time).alias("create_hour"),
+        *extra,
     )
 
 
-def bind_lines(latest: DataFrame) -> DataFrame:
-    """Typed line columns from a row map; text is kept exactly."""
+def bind_lines(latest: DataFrame, keep: bool = False) -> DataFrame:
+    """Typed line columns from a row map; text is kept exactly.
+
+    With ``keep`` the message position columns are carried along.
+    """
     r = F.col("row")
+    extra = POSITION_COLUMNS if keep else []
 
     def txt(name: str) -> Column:
         return F.try_element_at(r, F.lit(name))
@@ -140,6 +152,7 @@ def bind_lines(latest: DataFrame) -> DataFrame:
         txt("sku_name").alias("sku_name"),
         txt("create_time").alias("create_time"),
         *[money(txt(a)).alias(a) for a in LINE_AMOUNTS[1:]],
+        *extra,
     )
 
 
@@ -214,8 +227,8 @@ def unmatched_lines(lines: DataFrame, headers: DataFrame, window_seconds: int =
     )
 
 
-def project_wide(pairs: DataFrame) -> DataFrame:
-    """Merge a matched header and line into the wide-row columns.
+def project_wide(pairs: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Merge a matched header and line into the wide-row columns (plus any ``extra`` pair columns).
 
     The line's id is ``detail_id``; ``create_time`` is the line's while
     ``create_date`` and ``create_hour`` are the header's.
@@ -238,6 +251,7 @@ def project_wide(pairs: DataFrame) -> DataFrame:
         F.col("h_operate_time").alias("operate_time"),
         F.col("h_create_date").alias("create_date"),
         F.col("h_create_hour").alias("create_hour"),
+        *(extra or []),
     )
 
 

@@ -186,3 +186,85 @@ def dau_late_bound(
 DAU_SCHEMA = T.StructType(
     [T.StructField(c, T.LongType() if c == "ts" else T.StringType()) for c in act.DAU_COLUMNS]
 )
+
+
+# DuckDB SQL over a view ``page_log``: valid messages, one per (partition, offset), with the entry flag.
+VALID_PAGE_LOG_SQL = """
+WITH m AS (
+  SELECT DISTINCT log_partition, log_offset, value FROM page_log
+), j AS (
+  SELECT log_partition, log_offset,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v
+  FROM m
+), f AS (
+  SELECT log_partition, log_offset,
+         json_type(v, '$.common.mid') AS mid_t,
+         json_extract_string(v, '$.common.mid') AS mid,
+         json_extract_string(v, '$.common.uid') AS uid,
+         json_extract_string(v, '$.common.ar') AS ar,
+         json_extract_string(v, '$.common.ch') AS ch,
+         json_extract_string(v, '$.common.vc') AS vc,
+         json_type(v, '$.ts') AS ts_t,
+         json_extract_string(v, '$.ts') AS ts_s,
+         json_type(v, '$.page') AS page_t,
+         json_type(v, '$.page.last_page_id') AS last_t
+  FROM j WHERE v IS NOT NULL
+), t AS (
+  SELECT *, CASE
+      WHEN ts_t IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(ts_s AS BIGINT)
+      WHEN ts_t = 'VARCHAR' AND regexp_full_match(ts_s, '[0-9]+') THEN TRY_CAST(ts_s AS BIGINT)
+    END AS ts
+  FROM f WHERE mid_t = 'VARCHAR' AND length(mid) > 0
+), valid AS (
+  SELECT log_partition, log_offset, mid, uid, ar, ch, vc, ts,
+         CAST(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS VARCHAR) AS dt,
+         lpad(CAST(CAST(floor(ts / 3600000) AS BIGINT) % 24 AS VARCHAR), 2, '0') AS hr,
+         page_t = 'OBJECT' AND (last_t IS NULL OR last_t = 'NULL') AS is_entry
+  FROM t WHERE ts IS NOT NULL
+), entries AS (
+  SELECT * FROM valid WHERE is_entry
+), firsts AS (
+  SELECT mid, uid, ar, ch, vc, dt, hr, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY ts, log_partition, log_offset) AS rn FROM entries
+  ) WHERE rn = 1
+)
+"""
+
+# DuckDB SQL: the daily active device table.
+DAILY_ACTIVE_DEVICES_SQL = VALID_PAGE_LOG_SQL + "SELECT * FROM firsts"
+
+# DuckDB SQL: entry pages and distinct devices per (dt, hr).
+ENTRY_PAGE_COUNTS_SQL = VALID_PAGE_LOG_SQL + """
+SELECT dt, hr, count(*) AS entries, count(DISTINCT mid) AS devices FROM entries GROUP BY dt, hr
+"""
+
+# DuckDB SQL: active devices on the default day.
+DAU_TOTAL_SQL = VALID_PAGE_LOG_SQL + f"""
+SELECT '{DEFAULT_DAY}' AS dt, count(*) AS devices FROM firsts WHERE dt = '{DEFAULT_DAY}'
+"""
+
+# DuckDB SQL: devices by hour of first visit on the default day.
+DAU_BY_HOUR_SQL = VALID_PAGE_LOG_SQL + f"""
+SELECT hr, count(*) AS devices FROM firsts WHERE dt = '{DEFAULT_DAY}' GROUP BY hr
+"""
+
+# DuckDB SQL: first sighting of every device.
+DEVICE_FIRST_SEEN_SQL = VALID_PAGE_LOG_SQL + """
+SELECT mid, min(dt) AS first_dt,
+       lpad(CAST(CAST(floor(min(ts) / 3600000) AS BIGINT) % 24 AS VARCHAR), 2, '0') AS first_hr,
+       min(ts) AS first_ts
+FROM entries GROUP BY mid
+"""
+
+# DuckDB SQL: devices first seen on the default day.
+NEW_DEVICES_SQL = VALID_PAGE_LOG_SQL + f"""
+SELECT '{DEFAULT_DAY}' AS dt, count(*) AS new_devices
+FROM (SELECT mid, min(dt) AS first_dt FROM entries GROUP BY mid) WHERE first_dt = '{DEFAULT_DAY}'
+"""
+
+# DuckDB SQL: the daily activity series.
+DAU_DAILY_SERIES_SQL = VALID_PAGE_LOG_SQL + """
+, daily AS (SELECT dt, count(DISTINCT mid) AS devices, count(*) AS entries FROM entries GROUP BY dt)
+, fresh AS (SELECT first_dt AS dt, count(*) AS n FROM (SELECT mid, min(dt) AS first_dt FROM entries GROUP BY mid) GROUP BY 1)
+SELECT daily.dt, devices, coalesce(n, 0) AS new_devices, entries FROM daily LEFT JOIN fresh USING (dt)
+"""

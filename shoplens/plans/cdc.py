@@ -142,3 +142,43 @@ def snapshot_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_snapshot_read(spark: SparkSession, tables_dir: str, num_splits: int = 8) -> DataFrame:
     """The user source table read as ``num_splits`` id ranges side by side."""
     return read_by_id_ranges(read_table(spark, tables_dir, "user_info"), "id", num_splits)
+
+
+# DuckDB SQL over a view ``db_changes``: change rows of valid envelopes, one per (partition, offset, pos).
+CHANGE_ROWS_SQL = """
+WITH m AS (
+  SELECT DISTINCT log_partition, log_offset, kafka_time, value FROM db_changes
+), j AS (
+  SELECT log_partition, log_offset, kafka_time,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v
+  FROM m
+), env AS (
+  SELECT log_partition, log_offset, kafka_time,
+         json_extract_string(v, '$.table') AS tbl, json_extract_string(v, '$.type') AS typ,
+         CASE WHEN json_type(v, '$.data') = 'ARRAY' THEN json_extract(v, '$.data') END AS data
+  FROM j
+  WHERE v IS NOT NULL AND json_type(v, '$.table') = 'VARCHAR' AND json_type(v, '$.type') = 'VARCHAR'
+), rows AS (
+  SELECT log_partition, log_offset, kafka_time, tbl, typ, e.pos - 1 AS pos, e.elem
+  FROM env, LATERAL (SELECT unnest(range(1, CAST(json_array_length(data) AS BIGINT) + 1)) AS pos,
+                            unnest(json_extract(data, '$[*]')) AS elem) e
+  WHERE data IS NOT NULL
+), change_rows AS (
+  SELECT * FROM rows WHERE json_type(elem) = 'OBJECT'
+)
+"""
+
+# DuckDB SQL: change rows per table and operation, with where they go.
+CDC_TABLE_COUNTS_SQL = CHANGE_ROWS_SQL + """
+SELECT tbl AS "table", typ AS "type",
+       CASE WHEN tbl IN ('user_info', 'base_province') THEN 'dimension'
+            WHEN tbl IN ('order_info', 'order_detail') THEN 'fact' ELSE 'ignored' END AS class,
+       count(*) AS "rows"
+FROM change_rows GROUP BY 1, 2, 3
+"""
+
+# DuckDB SQL over a view ``user_info``: the spread-out storage key of every id.
+DIM_ROWKEY_SQL = """
+SELECT id, reverse(lpad(CAST(id AS VARCHAR), CAST(greatest(10, length(CAST(id AS VARCHAR))) AS INTEGER), '0')) AS rowkey
+FROM user_info
+"""

@@ -127,3 +127,59 @@ def order_wide_dim_gaps(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
         F.col("_uf").isNull().alias("missing_user"), F.col("_pf").isNull().alias("missing_province"),
     )
     return out.where(F.col("missing_user") | F.col("missing_province"))
+
+
+def _latest_insert_sql(table: str, name: str) -> str:
+    return f"""
+, {name}_rows AS (
+  SELECT *, CASE WHEN regexp_full_match(json_extract_string(elem, '$.id'), '-?[0-9]+')
+                 THEN TRY_CAST(json_extract_string(elem, '$.id') AS BIGINT) END AS rid
+  FROM change_rows WHERE tbl = '{table}' AND typ = 'INSERT'
+), {name} AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY rid ORDER BY kafka_time DESC, log_partition DESC,
+                                 log_offset DESC, pos DESC) AS rn
+    FROM {name}_rows WHERE rid IS NOT NULL
+  ) WHERE rn = 1
+)
+"""
+
+
+def _int_sql(field: str) -> str:
+    x = f"json_extract_string(elem, '$.{field}')"
+    return f"CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+
+
+def _money_sql(field: str) -> str:
+    return f"coalesce(TRY_CAST(json_extract_string(elem, '$.{field}') AS DECIMAL(16,2)), 0)"
+
+
+# DuckDB SQL over ``db_changes``: one typed header per order id.
+ORDER_HEADERS_SQL = cdc_plans.CHANGE_ROWS_SQL + _latest_insert_sql("order_info", "h") + f"""
+SELECT rid AS id, {_int_sql('province_id')} AS province_id,
+       json_extract_string(elem, '$.order_status') AS order_status, {_int_sql('user_id')} AS user_id,
+       {', '.join(f"{_money_sql(a)} AS {a}" for a in ops.HEADER_AMOUNTS)},
+       json_extract_string(elem, '$.expire_time') AS expire_time,
+       json_extract_string(elem, '$.refundable_time') AS refundable_time,
+       json_extract_string(elem, '$.create_time') AS create_time,
+       json_extract_string(elem, '$.operate_time') AS operate_time,
+       split_part(json_extract_string(elem, '$.create_time'), ' ', 1) AS create_date,
+       substr(split_part(json_extract_string(elem, '$.create_time'), ' ', 2), 1, 2) AS create_hour
+FROM h
+"""
+
+# DuckDB SQL over ``db_changes``: lines paired with their header within 600 s.
+ORDER_PAIRS_WITHIN_WINDOW_SQL = (
+    cdc_plans.CHANGE_ROWS_SQL
+    + _latest_insert_sql("order_info", "h")
+    + _latest_insert_sql("order_detail", "l")
+    + f"""
+, lt AS (SELECT rid AS detail_id, {_int_sql('order_id')} AS order_id,
+                epoch(try_strptime(json_extract_string(elem, '$.create_time'), '%Y-%m-%d %H:%M:%S')) AS secs FROM l)
+, ht AS (SELECT rid AS id,
+                epoch(try_strptime(json_extract_string(elem, '$.create_time'), '%Y-%m-%d %H:%M:%S')) AS secs FROM h)
+SELECT detail_id, order_id, CAST(lt.secs - ht.secs AS BIGINT) AS gap_seconds
+FROM lt JOIN ht ON lt.order_id = ht.id
+WHERE abs(lt.secs - ht.secs) <= 600
+"""
+)

@@ -54,13 +54,15 @@ def scored_hits(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAY, k
     return docs.where(s.holds_all(F.col("_tokens"), terms)).join(scores, "detail_id")
 
 
-RELEVANCE_ORDER = [F.col("score").desc(), F.col("detail_id").asc()]
+def relevance_order() -> list:
+    """Score descending, then detail_id ascending: a total order over hits."""
+    return [F.col("score").desc(), F.col("detail_id").asc()]
 
 
 def relevance_rank(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Every hit with its BM25 score and its rank by score, then detail_id."""
     scored = scored_hits(spark, tables_dir, date, keyword).select("detail_id", "score")
-    return global_rank(scored, RELEVANCE_ORDER).select("detail_id", "score", "rank")
+    return global_rank(scored, relevance_order()).select("detail_id", "score", "rank")
 
 
 def sale_detail(
@@ -73,7 +75,7 @@ def sale_detail(
 ) -> DataFrame:
     """One page of hits by relevance, with rank, score and the buyer fields."""
     scored = scored_hits(spark, tables_dir, date, keyword)
-    out = s.ranked_page(scored, RELEVANCE_ORDER, page, size)
+    out = s.ranked_page(scored, relevance_order(), page, size)
     return out.select("rank", "detail_id", "score", "sku_name", "split_total_amount", "user_age", "user_gender")
 
 
@@ -223,3 +225,11 @@ def batch_search_pages(spark: SparkSession, tables_dir: str, salt_buckets: int =
     hi = F.col("startpage").cast("bigint") * F.col("size")
     wanted = valid.select("request_id", "dt", "q", F.explode(F.sequence(lo, hi)).alias("rank"))
     return wanted.join(ranked, ["dt", "q", "rank"]).select("request_id", "rank", "detail_id", "score")
+
+
+# DuckDB SQL over ``search_requests``: the tokens of every keyword (DuckDB's form of the token pattern).
+KEYWORD_TOKENS_SQL = r"""
+SELECT request_id,
+       regexp_extract_all(lower(coalesce(keyword, '')), '\p{Han}|(?:[^\P{L}\p{Han}]|\p{N})+') AS tokens
+FROM search_requests
+"""

@@ -8,7 +8,7 @@ turn ``7`` into ``"7"``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,3 +38,14 @@ def is_integer_value(v: Column, path: str) -> Column:
         (variant_type(v, path) == "BIGINT") & F.try_variant_get(v, path, "bigint").isNotNull(),
         F.lit(False),
     )
+
+
+def with_json_variant(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add the VARIANT parse of ``text_col`` as ``out_col``, evaluated once per row.
+
+    The parse comes out of a one-element generator.  Filters on fields read
+    from it cannot be pushed below a generator, so the optimizer does not copy
+    the parse into every predicate of a pushed-down filter, which would parse
+    each message once per predicate.
+    """
+    return df.select("*", F.explode(F.array(json_variant(text_col))).alias(out_col))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import is_integer_value, is_object, is_string_value, json_variant
+from shoplens.functions.json import is_integer_value, is_object, is_string_value, with_json_variant
 from shoplens.functions.time import epoch_ms_day, epoch_ms_hour
 
 COMMON_FIELDS = ["mid", "uid", "ar", "ch", "vc"]
@@ -50,7 +50,7 @@ def parse_page_log(messages: DataFrame) -> DataFrame:
     is read from it.  Keeps ``value`` so rejects can be listed unchanged.
     """
     v = F.col("_v")
-    parsed = messages.withColumn("_v", json_variant("value")).withColumn(
+    parsed = with_json_variant(messages, "value", "_v").withColumn(
         "_ts_text", F.try_variant_get(v, "$.ts", "string")
     )
     mid = F.try_variant_get(v, "$.common.mid", "string")

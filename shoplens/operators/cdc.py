@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.json import is_object, is_string_value, json_variant
+from shoplens.functions.json import is_object, is_string_value, with_json_variant
 from shoplens.functions.keys import dim_rowkey
 from shoplens.functions.time import timestamp_text_utc
 
@@ -45,7 +45,7 @@ def parse_cdc(messages: DataFrame) -> DataFrame:
         .when(table.isin(FACT_TABLES + DIM_TABLES) & data.isNull(), F.lit("no_data"))
     )
     return (
-        messages.withColumn("_v", json_variant("value"))
+        with_json_variant(messages, "value", "_v")
         .select(
             "log_partition",
             "log_offset",

@@ -28,6 +28,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A dump written as a few large row groups is read by a few tasks, and the
+    JSON parse after it would run on those tasks alone.  Such a scan is
+    redistributed round-robin first; a dump of many files, the normal case at
+    scale, is left as it is and never shuffled here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     """Read a topic dump (``log_offset, log_partition, kafka_time, value``) as a batch."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, topic))
+    return spread_scan(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, topic)))

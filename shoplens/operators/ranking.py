@@ -6,13 +6,20 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import checkpoint_dir
+
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Fix a DataFrame's partitions: a reliable checkpoint when the cluster names a folder, else a persist."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fix a DataFrame's partitions: a reliable checkpoint when the cluster names a folder, else a persist.
+
+    A persisted partition lost with its executor is recomputed from the same
+    range-partitioned sort, which gives the same rows in the same order.
+    """
+    try:
+        checkpoint_dir(df.sparkSession)
+    except RuntimeError:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint(eager=True)
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:

@@ -67,6 +67,7 @@ def start_dau_job(
     buckets: int = DEFAULT_BUCKETS,
     allowed_lateness_hours: int | None = None,
     on_batch_written: BatchHook | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the job on a message stream (see :mod:`shoplens.sources.topics`).
 
@@ -90,4 +91,5 @@ def start_dau_job(
             write_batch_partition(act.page_log_rejects(batch), rejects_path, batch_id)
         upsert_first_visits(candidates, table_path)
 
-    return start_batches(parsed, process, checkpoint_location, trigger, "daily_active_devices", on_batch_written)
+    return start_batches(parsed, process, checkpoint_location, trigger, "daily_active_devices", on_batch_written,
+                         state_partitions)

@@ -181,24 +181,29 @@ def shares_compat(hits: DataFrame, age_buckets: int = 10, gender_buckets: int =
     frequent genders count, and both charts divide by the amount of the kept
     age buckets, so gender shares may pass 100.
     """
-    ages = top_buckets(hits, "user_age", age_buckets)
-    genders = top_buckets(hits, "user_gender", gender_buckets)
+    ages = top_buckets(hits, "user_age", age_buckets).select(
+        F.lit("age").alias("chart"), "user_age", F.lit(None).cast("string").alias("user_gender"), "amount")
+    genders = top_buckets(hits, "user_gender", gender_buckets).select(
+        F.lit("gender").alias("chart"), F.lit(None).cast("int").alias("user_age"), "user_gender", "amount")
+    kept = ages.unionByName(genders)
     age = F.col("user_age")
-    zero = F.lit(0).cast(MONEY)
-    age_row = ages.agg(
-        F.coalesce(F.sum(F.when(age < 20, F.col("amount"))), zero).alias("under_20"),
-        F.coalesce(F.sum(F.when((age >= 20) & (age < 30), F.col("amount"))), zero).alias("20_to_29"),
-        F.coalesce(F.sum(F.when(age >= 30, F.col("amount"))), zero).alias("30_plus"),
-        F.coalesce(F.sum("amount"), zero).alias("total"),
-    )
     g = F.col("user_gender")
-    gender_row = genders.agg(
-        F.coalesce(F.sum(F.when(g == "M", F.col("amount"))), zero).alias("male"),
-        F.coalesce(F.sum(F.when(g != "M", F.col("amount"))), zero).alias("female"),
+    is_age = F.col("chart") == "age"
+    zero = F.lit(0).cast(MONEY)
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("amount"))), zero)
+
+    # One aggregate over the kept buckets of both charts gives every part and the shared total.
+    sums = kept.agg(
+        total(is_age & (age < 20)).alias("under_20"),
+        total(is_age & (age >= 20) & (age < 30)).alias("20_to_29"),
+        total(is_age & (age >= 30)).alias("30_plus"),
+        total(~is_age & (g == "M")).alias("male"),
+        total(~is_age & (g != "M")).alias("female"),
+        total(is_age).alias("total"),
     )
-    # Two single-row aggregates side by side: one row each, so the join is one-to-one.
-    both = age_row.withColumn("_k", F.lit(1)).join(gender_row.withColumn("_k", F.lit(1)), "_k")
-    return shares_rows(both, AGE_BANDS, chart="age").unionByName(shares_rows(both, GENDER_NAMES, chart="gender"))
+    return shares_rows(sums, AGE_BANDS, chart="age").unionByName(shares_rows(sums, GENDER_NAMES, chart="gender"))
 
 
 def request_terms(requests: DataFrame, keyword_col: str = "keyword") -> DataFrame:

@@ -36,10 +36,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
     redistributed round-robin first; a dump of many files, the normal case at
     scale, is left as it is and never shuffled here.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) read the scan as it is.
+        return df
+    return df.repartition(cores) if splits * 2 <= cores else df
 
 
 def read_messages(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,7 +52,8 @@ def entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entry_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entry pages and distinct devices per (dt, hr), before any first-visit dedup."""
-    return entries(spark, tables_dir).groupBy("dt", "hr").agg(
+    e = entries(spark, tables_dir, distinct=False).select("dt", "hr", "mid", "log_partition", "log_offset")
+    return distinct_messages(e).groupBy("dt", "hr").agg(
         F.count(F.lit(1)).alias("entries"), F.countDistinct("mid").alias("devices")
     )
 
@@ -111,33 +112,41 @@ def new_devices(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAY) -
 
 
 def realtime_total(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAY) -> DataFrame:
-    """The day's totals report: active devices (``dau``) and new devices (``new_mid``)."""
-    dau = dau_total(spark, tables_dir, date).select(
-        F.lit("dau").alias("id"), F.lit("Active devices").alias("name"), F.col("devices").alias("value")
+    """The day's totals report: active devices (``dau``) and new devices (``new_mid``).
+
+    Both figures come from one aggregate per device: whether it was active on
+    ``date`` and its first day ever.
+    """
+    day, _, _ = day_keys(date)
+    per_device = entries(spark, tables_dir, distinct=False).groupBy("mid").agg(
+        F.max((F.col("dt") == day).cast("int")).alias("active"), F.min("dt").alias("first_dt")
     )
-    new = new_devices(spark, tables_dir, date).select(
-        F.lit("new_mid").alias("id"), F.lit("New devices").alias("name"), F.col("new_devices").alias("value")
+    totals = per_device.agg(
+        F.coalesce(F.sum("active"), F.lit(0)).cast("bigint").alias("dau"),
+        F.coalesce(F.sum((F.col("first_dt") == day).cast("int")), F.lit(0)).cast("bigint").alias("new_mid"),
     )
-    return dau.unionByName(new)
+    rows = F.array(
+        F.struct(F.lit("dau").alias("id"), F.lit("Active devices").alias("name"), F.col("dau").alias("value")),
+        F.struct(F.lit("new_mid").alias("id"), F.lit("New devices").alias("name"), F.col("new_mid").alias("value")),
+    )
+    return totals.select(F.inline(rows))
 
 
 def dau_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: active devices, devices first seen that day, and entry pages.
 
-    One shuffle builds ``(dt, mid) -> entries``; both the daily counts and the
-    first-day counts are derived from it, so the exchange is reused.
+    One pass: distinct entry messages are counted per (dt, mid); a window over
+    each device's few day rows marks its first day (a busy device has one row
+    per day here, not one per message); one more aggregate gives the series.
     """
-    per_device_day = entries(spark, tables_dir).groupBy("dt", "mid").agg(F.count(F.lit(1)).alias("n"))
-    daily = per_device_day.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("devices"), F.sum("n").alias("entries")
-    )
-    firsts = per_device_day.groupBy("mid").agg(F.min("dt").alias("dt")).groupBy("dt").agg(
-        F.count(F.lit(1)).alias("new_devices")
-    )
-    out = daily.join(firsts, "dt", "left")
-    return out.select(
-        "dt", "devices", F.coalesce("new_devices", F.lit(0)).cast("bigint").alias("new_devices"),
-        F.col("entries").cast("bigint").alias("entries"),
+    e = entries(spark, tables_dir, distinct=False).select("dt", "mid", "log_partition", "log_offset")
+    per_device_day = distinct_messages(e).groupBy("dt", "mid").agg(F.count(F.lit(1)).alias("n"))
+    first_day = F.min("dt").over(Window.partitionBy("mid"))
+    marked = per_device_day.withColumn("is_first", (F.col("dt") == first_day).cast("long"))
+    return marked.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("devices"),
+        F.sum("is_first").cast("bigint").alias("new_devices"),
+        F.sum("n").cast("bigint").alias("entries"),
     )
 
 

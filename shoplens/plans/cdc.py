@@ -155,11 +155,12 @@ WITH m AS (
 ), env AS (
   SELECT log_partition, log_offset, kafka_time,
          json_extract_string(v, '$.table') AS tbl, json_extract_string(v, '$.type') AS typ,
+         CASE WHEN json_type(v, '$.es') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.es') AS BIGINT) END AS es,
          CASE WHEN json_type(v, '$.data') = 'ARRAY' THEN json_extract(v, '$.data') END AS data
   FROM j
   WHERE v IS NOT NULL AND json_type(v, '$.table') = 'VARCHAR' AND json_type(v, '$.type') = 'VARCHAR'
 ), rows AS (
-  SELECT log_partition, log_offset, kafka_time, tbl, typ, e.pos - 1 AS pos, e.elem
+  SELECT log_partition, log_offset, kafka_time, tbl, typ, es, e.pos - 1 AS pos, e.elem
   FROM env, LATERAL (SELECT unnest(range(1, CAST(json_array_length(data) AS BIGINT) + 1)) AS pos,
                             unnest(json_extract(data, '$[*]')) AS elem) e
   WHERE data IS NOT NULL

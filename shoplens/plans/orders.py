@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import orders as ops
+from shoplens.operators.cdc import as_bigint
 from shoplens.plans import cdc as cdc_plans
 
 DEFAULT_DAY = "2024-03-05"
@@ -183,3 +184,56 @@ FROM lt JOIN ht ON lt.order_id = ht.id
 WHERE abs(lt.secs - ht.secs) <= 600
 """
 )
+
+
+def order_status_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current status of every order from its INSERT, UPDATE and DELETE facts, in commit order.
+
+    One row per order id: the status of its latest fact (by es, partition,
+    offset, position), that fact's operation, the number of facts, and whether
+    the order was deleted.  Busy accounts do not matter: the latest fact is
+    picked with a partial aggregate per order id.
+    """
+    from shoplens.operators.cdc import FACT_OPS
+
+    rows = cdc_plans.change_rows(spark, tables_dir, distinct=True)
+    facts = rows.where((F.col("table") == "order_info") & F.col("type").isin(list(FACT_OPS)))
+    facts = facts.withColumn("id", as_bigint(F.try_element_at("row", F.lit("id")))).where(F.col("id").isNotNull())
+    order = F.struct("es", "log_partition", "log_offset", "pos")
+    latest = facts.groupBy("id").agg(
+        F.max_by(F.struct(F.try_element_at("row", F.lit("order_status")).alias("status"), F.col("type").alias("op")),
+                 order).alias("w"),
+        F.count(F.lit(1)).alias("changes"),
+    )
+    return latest.select(
+        "id", F.col("w.status").alias("order_status"), F.col("w.op").alias("last_op"), "changes",
+        (F.col("w.op") == "DELETE").alias("deleted"),
+    )
+
+
+def order_wide_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of the wide table per creation day and hour: lines, orders and amount."""
+    wide = order_wide_build(spark, tables_dir)
+    return wide.groupBy("create_date", "create_hour").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum(F.coalesce("split_total_amount", F.lit(0).cast(ops.MONEY))).cast("decimal(18,2)").alias("amount"),
+    )
+
+
+# DuckDB SQL over ``db_changes``: the current status of every order.
+ORDER_STATUS_CURRENT_SQL = cdc_plans.CHANGE_ROWS_SQL + """
+, f AS (
+  SELECT *, CASE WHEN regexp_full_match(json_extract_string(elem, '$.id'), '-?[0-9]+')
+                 THEN TRY_CAST(json_extract_string(elem, '$.id') AS BIGINT) END AS rid
+  FROM change_rows WHERE tbl = 'order_info' AND typ IN ('INSERT', 'UPDATE', 'DELETE')
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY rid ORDER BY es DESC NULLS LAST, log_partition DESC,
+                               log_offset DESC, pos DESC) AS rn,
+         count(*) OVER (PARTITION BY rid) AS changes
+  FROM f WHERE rid IS NOT NULL
+)
+SELECT rid AS id, json_extract_string(elem, '$.order_status') AS order_status, typ AS last_op, changes,
+       typ = 'DELETE' AS deleted
+FROM r WHERE rn = 1
+"""

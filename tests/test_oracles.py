@@ -21,6 +21,7 @@ CASES = [
     (cdc.dim_rowkey, cdc.DIM_ROWKEY_SQL),
     (orders.order_headers, orders.ORDER_HEADERS_SQL),
     (orders.order_pairs_within_window, orders.ORDER_PAIRS_WITHIN_WINDOW_SQL),
+    (orders.order_status_current, orders.ORDER_STATUS_CURRENT_SQL),
     (search.keyword_tokens, search.KEYWORD_TOKENS_SQL),
 ]
 

@@ -33,16 +33,22 @@ DAU_TABLE_SCHEMA = T.StructType(
 )
 
 
-def first_visit_candidates(messages: DataFrame, buckets: int = DEFAULT_BUCKETS,
+def candidates_from_parsed(parsed: DataFrame, buckets: int = DEFAULT_BUCKETS,
                            allowed_lateness_hours: int | None = None) -> DataFrame:
-    """A batch's first visits with their position and storage bucket, ready for :func:`upsert_first_visits`."""
-    entries = act.entry_pages(act.valid_page_log(act.parse_page_log(messages)))
+    """First visits of already parsed messages, with their position and storage bucket."""
+    entries = act.entry_pages(act.valid_page_log(parsed))
     if allowed_lateness_hours is not None:
         entries = entries.where(~act.is_late_entry(allowed_lateness_hours))
     visits = act.first_visits(entries, keep_position=True)
     return visits.withColumn("bucket", key_bucket(["mid"], buckets)).select(*DAU_TABLE_SCHEMA.fieldNames())
 
 
+def first_visit_candidates(messages: DataFrame, buckets: int = DEFAULT_BUCKETS,
+                           allowed_lateness_hours: int | None = None) -> DataFrame:
+    """A batch's first visits with their position and storage bucket, ready for :func:`upsert_first_visits`."""
+    return candidates_from_parsed(act.parse_page_log(messages), buckets, allowed_lateness_hours)
+
+
 def upsert_first_visits(candidates: DataFrame, table_path: str) -> None:
     """Merge first-visit candidates into the device table; the earliest visit of a key wins."""
     upsert_by_key(candidates, table_path, ["dt", "mid"], ["dt", "bucket"], ["ts", "log_partition", "log_offset"], "min")
@@ -81,12 +87,7 @@ def start_dau_job(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = act.valid_page_log(batch)
-        entries = act.entry_pages(valid)
-        if allowed_lateness_hours is not None:
-            entries = entries.where(~act.is_late_entry(allowed_lateness_hours))
-        visits = act.first_visits(entries, keep_position=True)
-        candidates = visits.withColumn("bucket", key_bucket(["mid"], buckets)).select(*DAU_TABLE_SCHEMA.fieldNames())
+        candidates = candidates_from_parsed(batch, buckets, allowed_lateness_hours)
         if rejects_path:
             write_batch_partition(act.page_log_rejects(batch), rejects_path, batch_id)
         upsert_first_visits(candidates, table_path)

@@ -42,3 +42,17 @@ def test_day_read_prunes_partitions(spark, work_dir):
     text = plan_text(day)
     assert "PartitionFilters: [isnotnull(dt" in text and "2024-03-05" in text
     assert [r["mid"] for r in day.collect()] == ["b"]
+
+
+def test_hot_device_is_combined_before_the_shuffle(spark):
+    """A third of all entries from one device: the first-visit aggregate is partial on the map side."""
+    from shoplens.operators import activity as act
+
+    values = [log("hot", ms("2024-03-05 10:00:00") + i) for i in range(60)]
+    values += [log(f"d{i}", ms("2024-03-05 11:00:00")) for i in range(120)]
+    entries = act.entry_pages(act.valid_page_log(act.parse_page_log(messages(spark, values))))
+    visits = act.first_visits(entries)
+    text = plan_text(visits)
+    assert "partial_min" in text
+    hot = [r for r in visits.collect() if r["mid"] == "hot"]
+    assert len(hot) == 1 and hot[0]["ts"] == ms("2024-03-05 10:00:00")

@@ -46,7 +46,8 @@ def test_dau_job_merges_late_visits_and_replays(spark, work_dir):
     rows = read_dau_table(spark, table).collect()
     assert [(r["mid"], r["hr"], r["ch"]) for r in rows] == [("m", "09", "b")]
     assert spark.read.parquet(f"{work_dir}/rejects").count() == 1
-    assert q.lastProgress is not None
+    metrics = [p["observedMetrics"]["page_log"] for p in q.recentProgress if p.get("observedMetrics")]
+    assert sum(m["entries"] for m in metrics) == 3 and sum(m["rejects"] for m in metrics) == 1
 
 
 def test_cdc_job_takes_bootstrap_then_changes(spark, work_dir):

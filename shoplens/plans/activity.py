@@ -197,16 +197,15 @@ DAU_SCHEMA = T.StructType(
 )
 
 
-# DuckDB SQL over a view ``page_log``: valid messages, one per (partition, offset), with the entry flag.
+# DuckDB SQL over a view ``page_log``: every message parsed, with its reject reason; then the valid
+# ones, their entry pages and first visits.
 VALID_PAGE_LOG_SQL = """
 WITH m AS (
-  SELECT DISTINCT log_partition, log_offset, value FROM page_log
+  SELECT DISTINCT log_partition, log_offset, kafka_time, value FROM page_log
 ), j AS (
-  SELECT log_partition, log_offset,
-         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v
-  FROM m
+  SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v FROM m
 ), f AS (
-  SELECT log_partition, log_offset,
+  SELECT log_partition, log_offset, kafka_time, value, v,
          json_type(v, '$.common.mid') AS mid_t,
          json_extract_string(v, '$.common.mid') AS mid,
          json_extract_string(v, '$.common.uid') AS uid,
@@ -216,20 +215,28 @@ WITH m AS (
          json_type(v, '$.ts') AS ts_t,
          json_extract_string(v, '$.ts') AS ts_s,
          json_type(v, '$.page') AS page_t,
-         json_type(v, '$.page.last_page_id') AS last_t
-  FROM j WHERE v IS NOT NULL
+         json_type(v, '$.page.last_page_id') AS last_t,
+         json_extract_string(v, '$.page.last_page_id') AS last_s,
+         json_extract_string(v, '$.page.page_id') AS page_id
+  FROM j
 ), t AS (
   SELECT *, CASE
       WHEN ts_t IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(ts_s AS BIGINT)
       WHEN ts_t = 'VARCHAR' AND regexp_full_match(ts_s, '[0-9]+') THEN TRY_CAST(ts_s AS BIGINT)
     END AS ts
-  FROM f WHERE mid_t = 'VARCHAR' AND length(mid) > 0
-), valid AS (
-  SELECT log_partition, log_offset, mid, uid, ar, ch, vc, ts,
+  FROM f
+), parsed AS (
+  SELECT *,
+         CASE WHEN v IS NULL THEN 'malformed'
+              WHEN mid_t IS DISTINCT FROM 'VARCHAR' OR length(mid) = 0 THEN 'no_mid'
+              WHEN ts IS NULL THEN 'no_ts' END AS reason,
          CAST(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS VARCHAR) AS dt,
          lpad(CAST(CAST(floor(ts / 3600000) AS BIGINT) % 24 AS VARCHAR), 2, '0') AS hr,
-         page_t = 'OBJECT' AND (last_t IS NULL OR last_t = 'NULL') AS is_entry
-  FROM t WHERE ts IS NOT NULL
+         coalesce(page_t = 'OBJECT', false) AS has_page,
+         CASE WHEN last_t IS NULL OR last_t = 'NULL' THEN NULL ELSE last_s END AS last_page_id
+  FROM t
+), valid AS (
+  SELECT *, has_page AND last_page_id IS NULL AS is_entry FROM parsed WHERE reason IS NULL
 ), entries AS (
   SELECT * FROM valid WHERE is_entry
 ), firsts AS (
@@ -239,6 +246,57 @@ WITH m AS (
 )
 """
 
+# DuckDB SQL: every valid message as typed fields.
+PAGE_LOG_PARSE_SQL = VALID_PAGE_LOG_SQL + """
+SELECT log_partition, log_offset, kafka_time, mid, uid, ar, ch, vc, has_page, last_page_id, page_id, ts, dt, hr
+FROM valid
+"""
+
+# DuckDB SQL: unusable messages with their reason.
+PAGE_LOG_REJECTS_SQL = VALID_PAGE_LOG_SQL + """
+SELECT log_partition, log_offset, kafka_time, value, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+# DuckDB SQL: entry pages.
+ENTRY_PAGES_SQL = VALID_PAGE_LOG_SQL + """
+SELECT log_partition, log_offset, mid, uid, ar, ch, vc, dt, hr, ts FROM entries
+"""
+
+# DuckDB SQL: first visits where the first entry to arrive wins.
+FIRST_VISITS_BY_ARRIVAL_SQL = VALID_PAGE_LOG_SQL + """
+SELECT mid, uid, ar, ch, vc, dt, hr, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY kafka_time, log_partition, log_offset) AS rn
+  FROM entries
+) WHERE rn = 1
+"""
+
+# DuckDB SQL: first visits per day and hour over the whole log.
+DAU_HOURLY_ALL_DAYS_SQL = VALID_PAGE_LOG_SQL + """
+SELECT dt, hr, count(*) AS devices FROM firsts GROUP BY dt, hr
+"""
+
+# DuckDB SQL: hourly first visits of the default day and the day before.
+DAU_VS_YESTERDAY_SQL = VALID_PAGE_LOG_SQL + f"""
+SELECT CASE WHEN dt = '{DEFAULT_DAY}' THEN 'today' ELSE 'yesterday' END AS day_label, hr, count(*) AS devices
+FROM firsts
+WHERE dt IN ('{DEFAULT_DAY}', CAST(DATE '{DEFAULT_DAY}' - INTERVAL 1 DAY AS DATE)::VARCHAR)
+GROUP BY 1, 2
+"""
+
+# DuckDB SQL: one day of the device table.
+DAU_READ_DAY_SQL = VALID_PAGE_LOG_SQL + f"""
+SELECT * FROM firsts WHERE dt = '{DEFAULT_DAY}'
+"""
+
+# DuckDB SQL: the day's totals report.
+REALTIME_TOTAL_SQL = VALID_PAGE_LOG_SQL + f"""
+, d AS (SELECT mid, max(CASE WHEN dt = '{DEFAULT_DAY}' THEN 1 ELSE 0 END) AS active, min(dt) AS first_dt
+        FROM entries GROUP BY mid)
+SELECT 'dau' AS id, 'Active devices' AS name, CAST(coalesce(sum(active), 0) AS BIGINT) AS value FROM d
+UNION ALL
+SELECT 'new_mid', 'New devices', CAST(count(*) FILTER (WHERE first_dt = '{DEFAULT_DAY}') AS BIGINT) FROM d
+"""
+
 # DuckDB SQL: the daily active device table.
 DAILY_ACTIVE_DEVICES_SQL = VALID_PAGE_LOG_SQL + "SELECT * FROM firsts"
 

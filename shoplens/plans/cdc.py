@@ -153,7 +153,7 @@ WITH m AS (
          CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v
   FROM m
 ), env AS (
-  SELECT log_partition, log_offset, kafka_time,
+  SELECT log_partition, log_offset, kafka_time, v,
          json_extract_string(v, '$.table') AS tbl, json_extract_string(v, '$.type') AS typ,
          CASE WHEN json_type(v, '$.es') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.es') AS BIGINT) END AS es,
          CASE WHEN json_type(v, '$.data') = 'ARRAY' THEN json_extract(v, '$.data') END AS data
@@ -183,3 +183,35 @@ DIM_ROWKEY_SQL = """
 SELECT id, reverse(lpad(CAST(id AS VARCHAR), CAST(greatest(10, length(CAST(id AS VARCHAR))) AS INTEGER), '0')) AS rowkey
 FROM user_info
 """
+
+
+# DuckDB SQL: every valid envelope with its typed fields.
+CDC_PARSE_SQL = CHANGE_ROWS_SQL + """
+SELECT log_partition, log_offset, kafka_time, json_extract_string(v, '$.database') AS database,
+       tbl AS "table", typ AS "type",
+       CASE WHEN json_type(v, '$.pkNames') = 'ARRAY' THEN CAST(json_extract_string(v, '$.pkNames[*]') AS VARCHAR[])
+       END AS pk_names,
+       CAST(coalesce(json_array_length(data), 0) AS INTEGER) AS n_rows, es,
+       CASE WHEN json_type(v, '$.isDdl') = 'BOOLEAN' THEN CAST(json_extract(v, '$.isDdl') AS BOOLEAN) END AS is_ddl
+FROM env
+"""
+
+# DuckDB SQL: change messages that cannot be applied, with the reason.
+CDC_REJECTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT log_partition, log_offset, kafka_time, value FROM db_changes
+), j AS (
+  SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v FROM m
+), r AS (
+  SELECT log_partition, log_offset, kafka_time, value,
+         CASE WHEN v IS NULL OR json_type(v, '$.table') IS DISTINCT FROM 'VARCHAR'
+                   OR json_type(v, '$.type') IS DISTINCT FROM 'VARCHAR' THEN 'malformed'
+              WHEN json_extract_string(v, '$.table') IN ('order_info', 'order_detail')
+                   AND json_extract_string(v, '$.type') NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'unknown_type'
+              WHEN json_extract_string(v, '$.table') IN ('order_info', 'order_detail', 'user_info', 'base_province')
+                   AND json_type(v, '$.data') IS DISTINCT FROM 'ARRAY' THEN 'no_data'
+         END AS reason
+  FROM j
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

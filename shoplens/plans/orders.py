@@ -237,3 +237,58 @@ SELECT rid AS id, json_extract_string(elem, '$.order_status') AS order_status, t
        typ = 'DELETE' AS deleted
 FROM r WHERE rn = 1
 """
+
+
+# DuckDB SQL over ``db_changes``: latest typed headers ``ht`` and lines ``lt`` with their times in seconds.
+HEADERS_AND_LINES_SQL = (
+    cdc_plans.CHANGE_ROWS_SQL
+    + _latest_insert_sql("order_info", "h")
+    + _latest_insert_sql("order_detail", "l")
+    + f"""
+, lt AS (SELECT rid AS id, {_int_sql('order_id')} AS order_id, {_int_sql('sku_id')} AS sku_id,
+                {_money_sql('order_price')} AS order_price, {_int_sql('sku_num')} AS sku_num,
+                json_extract_string(elem, '$.sku_name') AS sku_name,
+                json_extract_string(elem, '$.create_time') AS create_time,
+                {', '.join(f"{_money_sql(a)} AS {a}" for a in ops.LINE_AMOUNTS[1:])},
+                epoch(try_strptime(json_extract_string(elem, '$.create_time'), '%Y-%m-%d %H:%M:%S')) AS secs
+         FROM l)
+, ht AS (SELECT rid AS id, {_int_sql('user_id')} AS user_id,
+                json_extract_string(elem, '$.create_time') AS create_time,
+                split_part(json_extract_string(elem, '$.create_time'), ' ', 1) AS create_date,
+                epoch(try_strptime(json_extract_string(elem, '$.create_time'), '%Y-%m-%d %H:%M:%S')) AS secs
+         FROM h)
+"""
+)
+
+# DuckDB SQL: one typed line per line id.
+ORDER_LINES_SQL = HEADERS_AND_LINES_SQL + """
+SELECT id, order_id, sku_id, order_price, sku_num, sku_name, create_time, split_total_amount,
+       split_activity_amount, split_coupon_amount
+FROM lt
+"""
+
+# DuckDB SQL: every line with its header, whatever the gap.
+ORDER_JOIN_BACKFILL_SQL = HEADERS_AND_LINES_SQL + """
+SELECT lt.id AS detail_id, ht.id AS order_id, ht.user_id, ht.create_time AS header_time,
+       lt.create_time AS line_time, CAST(lt.secs - ht.secs AS BIGINT) AS gap_seconds
+FROM lt JOIN ht ON lt.order_id = ht.id
+"""
+
+# DuckDB SQL: lines that find no header within 600 s, with the reason.
+UNMATCHED_LINES_SQL = HEADERS_AND_LINES_SQL + """
+SELECT detail_id, order_id, reason, CASE WHEN reason = 'outside_window' THEN gap END AS gap_seconds FROM (
+  SELECT lt.id AS detail_id, lt.order_id, CAST(lt.secs - ht.secs AS BIGINT) AS gap,
+         CASE WHEN ht.id IS NULL THEN 'no_header'
+              WHEN lt.secs IS NULL OR ht.secs IS NULL THEN 'bad_time'
+              WHEN abs(lt.secs - ht.secs) > 600 THEN 'outside_window' END AS reason
+  FROM lt LEFT JOIN ht ON lt.order_id = ht.id
+) WHERE reason IS NOT NULL
+"""
+
+# DuckDB SQL: lines and headers labelled matched, line-only or header-only.
+ORDER_MATCH_STATES_SQL = HEADERS_AND_LINES_SQL + """
+SELECT lt.order_id, lt.id AS detail_id, CASE WHEN ht.id IS NULL THEN 'line_only' ELSE 'matched' END AS match_state
+FROM lt LEFT JOIN ht ON lt.order_id = ht.id
+UNION ALL
+SELECT ht.id, NULL, 'header_only' FROM ht WHERE NOT EXISTS (SELECT 1 FROM lt WHERE lt.order_id = ht.id)
+"""

@@ -233,3 +233,52 @@ SELECT request_id,
        regexp_extract_all(lower(coalesce(keyword, '')), '\p{Han}|(?:[^\P{L}\p{Han}]|\p{N})+') AS tokens
 FROM search_requests
 """
+
+
+def _day_hits_sql(keyword: str = DEFAULT_KEYWORD, date: str = DEFAULT_DAY) -> str:
+    from shoplens.plans.orders import HEADERS_AND_LINES_SQL
+
+    pattern = r"\p{Han}|(?:[^\P{L}\p{Han}]|\p{N})+"
+    literal = keyword.replace("'", "''")
+    return HEADERS_AND_LINES_SQL + f"""
+, docs AS (
+  SELECT lt.id AS detail_id, lt.sku_name, lt.order_price, lt.split_total_amount,
+         regexp_extract_all(lower(coalesce(lt.sku_name, '')), '{pattern}') AS toks
+  FROM lt JOIN ht ON lt.order_id = ht.id
+  WHERE abs(lt.secs - ht.secs) <= 600 AND ht.create_date = '{date}'
+), q AS (
+  SELECT list_distinct(regexp_extract_all(lower('{literal}'), '{pattern}')) AS terms
+), hits AS (
+  SELECT docs.* FROM docs, q WHERE len(q.terms) > 0 AND list_has_all(docs.toks, q.terms)
+)
+"""
+
+
+# DuckDB SQL: the default day's hits of the default keyword.
+KEYWORD_MATCH_ALL_SQL = _day_hits_sql() + "SELECT detail_id, sku_name FROM hits"
+
+# DuckDB SQL: the number of those hits.
+MATCH_TOTAL_SQL = _day_hits_sql() + "SELECT count(*) AS total FROM hits"
+
+# DuckDB SQL: the second page of ten hits by line amount.
+SEARCH_PAGE_SQL = _day_hits_sql() + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY split_total_amount DESC NULLS LAST, detail_id) AS rank, detail_id,
+         split_total_amount
+  FROM hits
+) WHERE rank BETWEEN 11 AND 20
+"""
+
+# DuckDB SQL: BM25 score and rank of every hit.
+RELEVANCE_RANK_SQL = _day_hits_sql() + """
+, stats AS (SELECT count(*) AS n_docs, avg(len(toks)) AS avgdl FROM docs)
+, terms AS (SELECT unnest(terms) AS t FROM q)
+, df AS (SELECT t, count(*) FILTER (WHERE list_contains(toks, t)) AS n FROM terms, docs GROUP BY t)
+, parts AS (
+  SELECT hits.detail_id,
+         ln(1 + (n_docs - n + 0.5) / (n + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(toks) / avgdl)) AS c
+  FROM hits, stats, df, LATERAL (SELECT len(list_filter(hits.toks, lambda x: x = df.t)) AS tf)
+)
+, scores AS (SELECT detail_id, sum(c) AS score FROM parts GROUP BY detail_id)
+SELECT detail_id, score, row_number() OVER (ORDER BY score DESC, detail_id) AS rank FROM scores
+"""

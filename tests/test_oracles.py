@@ -17,11 +17,29 @@ CASES = [
     (activity.new_devices, activity.NEW_DEVICES_SQL),
     (activity.device_first_seen, activity.DEVICE_FIRST_SEEN_SQL),
     (activity.dau_daily_series, activity.DAU_DAILY_SERIES_SQL),
+    (activity.page_log_parse, activity.PAGE_LOG_PARSE_SQL),
+    (activity.page_log_rejects, activity.PAGE_LOG_REJECTS_SQL),
+    (activity.entry_pages, activity.ENTRY_PAGES_SQL),
+    (activity.first_visits_by_arrival, activity.FIRST_VISITS_BY_ARRIVAL_SQL),
+    (activity.dau_hourly_all_days, activity.DAU_HOURLY_ALL_DAYS_SQL),
+    (activity.dau_vs_yesterday, activity.DAU_VS_YESTERDAY_SQL),
+    (activity.dau_read_day, activity.DAU_READ_DAY_SQL),
+    (activity.realtime_total, activity.REALTIME_TOTAL_SQL),
+    (cdc.cdc_parse, cdc.CDC_PARSE_SQL),
+    (cdc.cdc_rejects, cdc.CDC_REJECTS_SQL),
     (cdc.cdc_table_counts, cdc.CDC_TABLE_COUNTS_SQL),
     (cdc.dim_rowkey, cdc.DIM_ROWKEY_SQL),
     (orders.order_headers, orders.ORDER_HEADERS_SQL),
     (orders.order_pairs_within_window, orders.ORDER_PAIRS_WITHIN_WINDOW_SQL),
     (orders.order_status_current, orders.ORDER_STATUS_CURRENT_SQL),
+    (orders.order_lines, orders.ORDER_LINES_SQL),
+    (orders.order_join_backfill, orders.ORDER_JOIN_BACKFILL_SQL),
+    (orders.unmatched_lines, orders.UNMATCHED_LINES_SQL),
+    (orders.order_match_states, orders.ORDER_MATCH_STATES_SQL),
+    (search.keyword_match_all, search.KEYWORD_MATCH_ALL_SQL),
+    (search.match_total, search.MATCH_TOTAL_SQL),
+    (search.search_page, search.SEARCH_PAGE_SQL),
+    (search.relevance_rank, search.RELEVANCE_RANK_SQL),
     (search.keyword_tokens, search.KEYWORD_TOKENS_SQL),
 ]
 

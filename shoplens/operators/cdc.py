@@ -27,6 +27,21 @@ def as_bigint(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
+def may_hold_tables(tables: list[str]) -> Column:
+    """A cheap, exact pre-filter on raw change text before the JSON parse.
+
+    A table name made of letters, digits and underscores can only appear in
+    JSON text as the literal quoted token or through ``\\u`` escapes, so a
+    message without either cannot belong to ``tables``.  Text search is far
+    cheaper than the parse, and a job that needs one table parses only that
+    table's messages.
+    """
+    cond = F.col("value").contains("\\u")
+    for t in tables:
+        cond = cond | F.col("value").contains(f'"{t}"')
+    return cond
+
+
 def parse_cdc(messages: DataFrame) -> DataFrame:
     """Parse every change message; valid ones get typed envelope fields, others a ``reject_reason``.
 

@@ -65,13 +65,16 @@ def deterministic_sum(values: Column) -> Column:
     return F.aggregate(F.array_sort(values), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def relevance(day_docs: DataFrame, terms: Column, key: str = "detail_id") -> DataFrame:
+def relevance(day_docs: DataFrame, terms: Column, key: str = "detail_id", carry: list[str] | None = None) -> DataFrame:
     """BM25 score of every hit among ``day_docs`` (which carry ``_tokens``) for one keyword.
 
     Term statistics come from one grouped aggregate over the day's rows, one
     output row per keyword term; the hits join it on the term.  That side is
     bounded by the number of keyword terms, so broadcasting it is safe.
+    ``carry`` names hit columns to keep next to the score, so callers need no
+    second pass over the day's rows.
     """
+    carry = [c for c in (carry or []) if c != key]
     per_term = day_docs.select(
         F.size("_tokens").alias("dl"),
         F.col("_tokens"),
@@ -83,9 +86,10 @@ def relevance(day_docs: DataFrame, terms: Column, key: str = "detail_id") -> Dat
         F.sum(F.array_contains("_tokens", F.col("t")).cast("long")).alias("n_with"),
     )
     hits = day_docs.where(holds_all(F.col("_tokens"), terms))
-    per_hit_term = hits.select(key, F.size("_tokens").alias("dl"), F.col("_tokens"), F.explode(terms).alias("t"))
+    per_hit_term = hits.select(key, *carry, F.size("_tokens").alias("dl"), F.col("_tokens"), F.explode(terms).alias("t"))
     scored = per_hit_term.join(F.broadcast(stats), "t").select(
         key,
+        *carry,
         bm25_term(
             idf(F.col("n_docs"), F.col("n_with")),
             term_count(F.col("_tokens"), F.col("t")),
@@ -93,7 +97,7 @@ def relevance(day_docs: DataFrame, terms: Column, key: str = "detail_id") -> Dat
             F.col("avgdl"),
         ).alias("c"),
     )
-    return scored.groupBy(key).agg(deterministic_sum(F.collect_list("c")).alias("score"))
+    return scored.groupBy(key, *carry).agg(deterministic_sum(F.collect_list("c")).alias("score"))
 
 
 def ranked_page(df: DataFrame, order: list[Column], page: int, size: int) -> DataFrame:

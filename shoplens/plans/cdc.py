@@ -11,19 +11,23 @@ from shoplens.sources.ranges import read_by_id_ranges
 from shoplens.sources.tables import read_messages, read_table
 
 
-def parsed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every change message, parsed."""
-    return cdc.parse_cdc(read_messages(spark, tables_dir, "db_changes"))
+def parsed_changes(spark: SparkSession, tables_dir: str, tables: list[str] | None = None) -> DataFrame:
+    """Every change message, parsed; with ``tables`` only messages that may belong to them."""
+    messages = read_messages(spark, tables_dir, "db_changes")
+    if tables:
+        messages = messages.where(cdc.may_hold_tables(tables))
+    return cdc.parse_cdc(messages)
 
 
-def envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def envelopes(spark: SparkSession, tables_dir: str, tables: list[str] | None = None) -> DataFrame:
     """Valid envelopes, ``data`` still a VARIANT array."""
-    return cdc.valid_envelopes(parsed_changes(spark, tables_dir))
+    env = cdc.valid_envelopes(parsed_changes(spark, tables_dir, tables))
+    return env.where(F.col("table").isin(tables)) if tables else env
 
 
-def change_rows(spark: SparkSession, tables_dir: str, distinct: bool = False) -> DataFrame:
-    """Change rows of valid envelopes; ``distinct`` keeps one per (message, pos)."""
-    rows = cdc.change_rows(envelopes(spark, tables_dir))
+def change_rows(spark: SparkSession, tables_dir: str, distinct: bool = False, tables: list[str] | None = None) -> DataFrame:
+    """Change rows of valid envelopes (of ``tables`` when given); ``distinct`` keeps one per (message, pos)."""
+    rows = cdc.change_rows(envelopes(spark, tables_dir, tables))
     return distinct_messages(rows, ["pos"]) if distinct else rows
 
 
@@ -46,12 +50,13 @@ def cdc_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact messages, one per change row of a fact table with a known operation."""
-    return cdc.route_facts(change_rows(spark, tables_dir, distinct=True))
+    return cdc.route_facts(change_rows(spark, tables_dir, distinct=True, tables=cdc.FACT_TABLES))
 
 
 def dim_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension change rows as keyed cell updates aimed at their tables."""
-    return cdc.dim_changes(change_rows(spark, tables_dir, distinct=True)).select(
+    rows = change_rows(spark, tables_dir, distinct=True, tables=cdc.DIM_TABLES)
+    return cdc.dim_changes(rows).select(
         "log_partition", "log_offset", "pos", "target", "key_value", "rowkey", "op", "cells"
     )
 
@@ -71,7 +76,7 @@ def cdc_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dimension_updates(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Snapshot and change cell updates of one dimension table."""
     snap = cdc.snapshot_updates(read_table(spark, tables_dir, table))
-    changes = cdc.cell_updates(change_rows(spark, tables_dir), table)
+    changes = cdc.cell_updates(change_rows(spark, tables_dir, tables=[table]), table)
     return snap.unionByName(changes)
 
 

@@ -16,17 +16,16 @@ DEFAULT_AS_OF = "2024-03-15 00:00:00"
 
 def order_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed header per order id from the INSERT facts."""
-    return ops.order_headers(cdc_plans.change_rows(spark, tables_dir))
+    return ops.order_headers(cdc_plans.change_rows(spark, tables_dir, tables=["order_info"]))
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed line per line id from the INSERT facts."""
-    return ops.order_lines(cdc_plans.change_rows(spark, tables_dir))
+    return ops.order_lines(cdc_plans.change_rows(spark, tables_dir, tables=["order_detail"]))
 
 
 def _headers_and_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = cdc_plans.change_rows(spark, tables_dir)
-    return ops.order_lines(rows), ops.order_headers(rows)
+    return order_lines(spark, tables_dir), order_headers(spark, tables_dir)
 
 
 def order_join_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +195,7 @@ def order_status_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from shoplens.operators.cdc import FACT_OPS
 
-    rows = cdc_plans.change_rows(spark, tables_dir, distinct=True)
+    rows = cdc_plans.change_rows(spark, tables_dir, distinct=True, tables=["order_info"])
     facts = rows.where((F.col("table") == "order_info") & F.col("type").isin(list(FACT_OPS)))
     facts = facts.withColumn("id", as_bigint(F.try_element_at("row", F.lit("id")))).where(F.col("id").isNotNull())
     order = F.struct("es", "log_partition", "log_offset", "pos")

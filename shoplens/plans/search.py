@@ -49,9 +49,8 @@ def keyword_match_any(
 def scored_hits(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hits with their BM25 score over the day's rows."""
     docs = day_docs(spark, tables_dir, date)
-    terms = s.keyword_terms(keyword)
-    scores = s.relevance(docs, terms)
-    return docs.where(s.holds_all(F.col("_tokens"), terms)).join(scores, "detail_id")
+    carry = ["sku_name", "split_total_amount", "user_age", "user_gender"]
+    return s.relevance(docs, s.keyword_terms(keyword), carry=carry)
 
 
 def relevance_order() -> list:

@@ -179,7 +179,7 @@ def top_buckets(hits: DataFrame, column: str, k: int) -> DataFrame:
 
 
 def shares_compat(hits: DataFrame, age_buckets: int = 10, gender_buckets: int = 2) -> DataFrame:
-    """Age and gender shares as the original service computes them.
+    """Age and gender shares in compatibility mode, as older dashboards show them.
 
     Only the ``age_buckets`` most frequent ages and ``gender_buckets`` most
     frequent genders count, and both charts divide by the amount of the kept

@@ -161,11 +161,12 @@ WITH m AS (
   SELECT log_partition, log_offset, kafka_time, v,
          json_extract_string(v, '$.table') AS tbl, json_extract_string(v, '$.type') AS typ,
          CASE WHEN json_type(v, '$.es') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.es') AS BIGINT) END AS es,
-         CASE WHEN json_type(v, '$.data') = 'ARRAY' THEN json_extract(v, '$.data') END AS data
+         CASE WHEN json_type(v, '$.data') = 'ARRAY' THEN json_extract(v, '$.data') END AS data,
+         json_extract_string(v, '$.pkNames[0]') AS pk0
   FROM j
   WHERE v IS NOT NULL AND json_type(v, '$.table') = 'VARCHAR' AND json_type(v, '$.type') = 'VARCHAR'
 ), rows AS (
-  SELECT log_partition, log_offset, kafka_time, tbl, typ, es, e.pos - 1 AS pos, e.elem
+  SELECT log_partition, log_offset, kafka_time, tbl, typ, es, pk0, e.pos - 1 AS pos, e.elem
   FROM env, LATERAL (SELECT unnest(range(1, CAST(json_array_length(data) AS BIGINT) + 1)) AS pos,
                             unnest(json_extract(data, '$[*]')) AS elem) e
   WHERE data IS NOT NULL
@@ -220,3 +221,53 @@ WITH m AS (
 )
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+
+def dimension_sql(table: str, snapshot_columns: dict[str, str], name: str) -> str:
+    """DuckDB CTEs (to follow ``CHANGE_ROWS_SQL``) giving ``{name}(id, <columns>)``: the column-wise merge.
+
+    ``snapshot_columns`` maps each wanted column to its text expression over
+    the snapshot view ``table``.
+    """
+    parts = []
+    for col, expr in snapshot_columns.items():
+        parts.append(f"SELECT id, '{col}' AS col, {expr} AS val, 0 AS src, NULL::BIGINT AS es, NULL::INTEGER AS lp, "
+                     f"NULL::BIGINT AS lo, NULL::INTEGER AS pos FROM {table}")
+        parts.append(f"SELECT rid, '{col}', json_extract_string(elem, '$.{col}'), 1, es, log_partition, log_offset, pos "
+                     f"FROM {name}_rows")
+    cols = ", ".join(f"max(val) FILTER (WHERE col = '{c}') AS {c}" for c in snapshot_columns)
+    union = "\n    UNION ALL ".join(parts)
+    return f"""
+, {name}_rows AS (
+  SELECT *, CASE WHEN regexp_full_match(json_extract_string(elem, '$."' || pk0 || '"'), '-?[0-9]+')
+                 THEN TRY_CAST(json_extract_string(elem, '$."' || pk0 || '"') AS BIGINT) END AS rid
+  FROM change_rows WHERE tbl = '{table}' AND pk0 IS NOT NULL
+), {name}_cells AS (
+    {union}
+), {name}_latest AS (
+  SELECT id, col, val FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, col ORDER BY src DESC, es DESC NULLS LAST, lp DESC NULLS LAST,
+                                 lo DESC NULLS LAST, pos DESC NULLS LAST) AS rn
+    FROM {name}_cells WHERE id IS NOT NULL AND val IS NOT NULL AND val <> ''
+  ) WHERE rn = 1
+), {name}_ids AS (
+  SELECT id FROM {table} UNION SELECT rid FROM {name}_rows WHERE rid IS NOT NULL
+), {name} AS (
+  SELECT {name}_ids.id, {cols.replace("max(val)", f"max({name}_latest.val)")}
+  FROM {name}_ids LEFT JOIN {name}_latest ON {name}_ids.id = {name}_latest.id
+  GROUP BY {name}_ids.id
+)
+"""
+
+
+PROVINCE_DIM_SQL = dimension_sql(
+    "base_province",
+    {"name": "name", "area_code": "area_code", "iso_code": "iso_code", "iso_3166_2": "iso_3166_2"},
+    "prov",
+)
+USER_DIM_SQL = dimension_sql("user_info", {"gender": "gender", "birthday": "CAST(birthday AS VARCHAR)"}, "usr")
+
+# DuckDB SQL: current province rows.
+DIM_PROVINCE_CURRENT_SQL = CHANGE_ROWS_SQL + PROVINCE_DIM_SQL + """
+SELECT id, name, area_code, iso_code, iso_3166_2 FROM prov
+"""

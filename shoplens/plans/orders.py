@@ -251,9 +251,15 @@ HEADERS_AND_LINES_SQL = (
                 {', '.join(f"{_money_sql(a)} AS {a}" for a in ops.LINE_AMOUNTS[1:])},
                 epoch(try_strptime(json_extract_string(elem, '$.create_time'), '%Y-%m-%d %H:%M:%S')) AS secs
          FROM l)
-, ht AS (SELECT rid AS id, {_int_sql('user_id')} AS user_id,
+, ht AS (SELECT rid AS id, {_int_sql('province_id')} AS province_id,
+                json_extract_string(elem, '$.order_status') AS order_status, {_int_sql('user_id')} AS user_id,
+                {', '.join(f"{_money_sql(a)} AS {a}" for a in ops.HEADER_AMOUNTS)},
+                json_extract_string(elem, '$.expire_time') AS expire_time,
+                json_extract_string(elem, '$.refundable_time') AS refundable_time,
                 json_extract_string(elem, '$.create_time') AS create_time,
+                json_extract_string(elem, '$.operate_time') AS operate_time,
                 split_part(json_extract_string(elem, '$.create_time'), ' ', 1) AS create_date,
+                substr(split_part(json_extract_string(elem, '$.create_time'), ' ', 2), 1, 2) AS create_hour,
                 epoch(try_strptime(json_extract_string(elem, '$.create_time'), '%Y-%m-%d %H:%M:%S')) AS secs
          FROM h)
 """
@@ -291,3 +297,49 @@ FROM lt LEFT JOIN ht ON lt.order_id = ht.id
 UNION ALL
 SELECT ht.id, NULL, 'header_only' FROM ht WHERE NOT EXISTS (SELECT 1 FROM lt WHERE lt.order_id = ht.id)
 """
+
+
+def _age_sql(birthday: str) -> str:
+    as_of_ms = f"epoch_ms(TIMESTAMP '{DEFAULT_AS_OF}')"
+    return (f"CASE WHEN regexp_full_match({birthday}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND try_strptime({birthday}, '%Y-%m-%d') IS NOT NULL THEN CAST(trunc(({as_of_ms} - "
+            f"epoch_ms(CAST(try_strptime({birthday}, '%Y-%m-%d') AS TIMESTAMP))) / 31536000000.0) AS INTEGER) END")
+
+
+# DuckDB SQL: every current user's age in 365-day years.
+USER_AGE_SQL = cdc_plans.CHANGE_ROWS_SQL + cdc_plans.USER_DIM_SQL + f"""
+SELECT id, birthday, {_age_sql('birthday')} AS user_age FROM usr
+"""
+
+# DuckDB SQL: every header with its buyer's age and gender.
+ORDER_ENRICH_USER_SQL = HEADERS_AND_LINES_SQL + cdc_plans.USER_DIM_SQL + f"""
+SELECT ht.id, ht.user_id, {_age_sql('usr.birthday')} AS user_age, usr.gender AS user_gender
+FROM ht LEFT JOIN usr ON ht.user_id = usr.id
+"""
+
+# DuckDB SQL: every header with its province's name and codes.
+ORDER_ENRICH_PROVINCE_SQL = HEADERS_AND_LINES_SQL + cdc_plans.PROVINCE_DIM_SQL + """
+SELECT ht.id, ht.province_id, prov.name AS province_name, prov.area_code AS province_area_code,
+       prov.iso_code AS province_iso_code, prov.iso_3166_2 AS province_3166_2_code
+FROM ht LEFT JOIN prov ON ht.province_id = prov.id
+"""
+
+# DuckDB CTEs ending in ``wide``, the wide order-line table.
+WIDE_CTE_SQL = HEADERS_AND_LINES_SQL + cdc_plans.USER_DIM_SQL + cdc_plans.PROVINCE_DIM_SQL + f"""
+, wide AS (
+SELECT lt.id AS detail_id, ht.id AS order_id, lt.sku_id, lt.order_price, lt.sku_num, lt.sku_name,
+       lt.split_total_amount, lt.split_activity_amount, lt.split_coupon_amount,
+       ht.province_id, ht.order_status, ht.user_id,
+       {', '.join(f"ht.{a}" for a in ops.HEADER_AMOUNTS)},
+       ht.expire_time, ht.refundable_time, lt.create_time, ht.operate_time, ht.create_date, ht.create_hour,
+       prov.name AS province_name, prov.area_code AS province_area_code,
+       prov.iso_3166_2 AS province_3166_2_code, prov.iso_code AS province_iso_code,
+       {_age_sql('usr.birthday')} AS user_age, usr.gender AS user_gender
+FROM lt JOIN ht ON lt.order_id = ht.id AND abs(lt.secs - ht.secs) <= 600
+LEFT JOIN usr ON ht.user_id = usr.id
+LEFT JOIN prov ON ht.province_id = prov.id
+)
+"""
+
+# DuckDB SQL: the wide order-line table.
+ORDER_WIDE_BUILD_SQL = WIDE_CTE_SQL + "SELECT * FROM wide"

@@ -133,7 +133,7 @@ def gender_share(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAY,
 
 
 def shares_compat(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    """Age and gender shares with the original service's bucket limits and shared total."""
+    """Age and gender shares in compatibility mode: bucket limits and one shared total."""
     return s.shares_compat(hits(spark, tables_dir, date, keyword))
 
 
@@ -235,16 +235,14 @@ FROM search_requests
 
 
 def _day_hits_sql(keyword: str = DEFAULT_KEYWORD, date: str = DEFAULT_DAY) -> str:
-    from shoplens.plans.orders import HEADERS_AND_LINES_SQL
+    from shoplens.plans.orders import WIDE_CTE_SQL
 
     pattern = r"\p{Han}|(?:[^\P{L}\p{Han}]|\p{N})+"
     literal = keyword.replace("'", "''")
-    return HEADERS_AND_LINES_SQL + f"""
+    return WIDE_CTE_SQL + f"""
 , docs AS (
-  SELECT lt.id AS detail_id, lt.sku_name, lt.order_price, lt.split_total_amount,
-         regexp_extract_all(lower(coalesce(lt.sku_name, '')), '{pattern}') AS toks
-  FROM lt JOIN ht ON lt.order_id = ht.id
-  WHERE abs(lt.secs - ht.secs) <= 600 AND ht.create_date = '{date}'
+  SELECT *, regexp_extract_all(lower(coalesce(sku_name, '')), '{pattern}') AS toks
+  FROM wide WHERE create_date = '{date}'
 ), q AS (
   SELECT list_distinct(regexp_extract_all(lower('{literal}'), '{pattern}')) AS terms
 ), hits AS (
@@ -281,3 +279,49 @@ RELEVANCE_RANK_SQL = _day_hits_sql() + """
 , scores AS (SELECT detail_id, sum(c) AS score FROM parts GROUP BY detail_id)
 SELECT detail_id, score, row_number() OVER (ORDER BY score DESC, detail_id) AS rank FROM scores
 """
+
+
+# DuckDB SQL: hits and sales per buyer age.
+AMOUNT_BY_AGE_SQL = _day_hits_sql() + """
+SELECT user_age, count(*) AS hits, sum(split_total_amount) AS amount FROM hits WHERE user_age IS NOT NULL GROUP BY 1
+"""
+
+# DuckDB SQL: hits and sales per buyer gender.
+AMOUNT_BY_GENDER_SQL = _day_hits_sql() + """
+SELECT user_gender, count(*) AS hits, sum(split_total_amount) AS amount FROM hits
+WHERE user_gender IS NOT NULL GROUP BY 1
+"""
+
+
+def _share_sql(part: str, total: str) -> str:
+    return (f"coalesce(floor(CAST({part} AS DOUBLE) / nullif(CAST({total} AS DOUBLE), 0) * 1000 + 0.5) / 10, 0.0)")
+
+
+# DuckDB SQL: sales shares by age band.
+AGE_BAND_SHARE_SQL = _day_hits_sql() + f"""
+, a AS (SELECT coalesce(sum(split_total_amount) FILTER (WHERE user_age < 20), 0) AS b1,
+               coalesce(sum(split_total_amount) FILTER (WHERE user_age >= 20 AND user_age < 30), 0) AS b2,
+               coalesce(sum(split_total_amount) FILTER (WHERE user_age >= 30), 0) AS b3,
+               coalesce(sum(split_total_amount) FILTER (WHERE user_age IS NOT NULL), 0) AS t FROM hits)
+SELECT 'under_20' AS name, {_share_sql('b1', 't')} AS value FROM a
+UNION ALL SELECT '20_to_29', {_share_sql('b2', 't')} FROM a
+UNION ALL SELECT '30_plus', {_share_sql('b3', 't')} FROM a
+"""
+
+# DuckDB SQL: sales shares by gender.
+GENDER_SHARE_SQL = _day_hits_sql() + f"""
+, g AS (SELECT coalesce(sum(split_total_amount) FILTER (WHERE user_gender = 'M'), 0) AS m,
+               coalesce(sum(split_total_amount) FILTER (WHERE user_gender <> 'M'), 0) AS f,
+               coalesce(sum(split_total_amount) FILTER (WHERE user_gender IS NOT NULL), 0) AS t FROM hits)
+SELECT 'male' AS name, {_share_sql('m', 't')} AS value FROM g
+UNION ALL SELECT 'female', {_share_sql('f', 't')} FROM g
+"""
+
+# DuckDB SQL: the ten ages with the most hits.
+TOP_AGE_BUCKETS_SQL = _day_hits_sql() + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, user_age) AS rank, user_age, count(*) AS hits,
+         sum(split_total_amount) AS amount
+  FROM hits WHERE user_age IS NOT NULL GROUP BY user_age
+) WHERE rank <= 10
+"""

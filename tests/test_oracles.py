@@ -36,7 +36,17 @@ CASES = [
     (orders.order_join_backfill, orders.ORDER_JOIN_BACKFILL_SQL),
     (orders.unmatched_lines, orders.UNMATCHED_LINES_SQL),
     (orders.order_match_states, orders.ORDER_MATCH_STATES_SQL),
+    (cdc.dim_province_current, cdc.DIM_PROVINCE_CURRENT_SQL),
+    (orders.user_age, orders.USER_AGE_SQL),
+    (orders.order_enrich_user, orders.ORDER_ENRICH_USER_SQL),
+    (orders.order_enrich_province, orders.ORDER_ENRICH_PROVINCE_SQL),
+    (orders.order_wide_build, orders.ORDER_WIDE_BUILD_SQL),
     (search.keyword_match_all, search.KEYWORD_MATCH_ALL_SQL),
+    (search.amount_by_age, search.AMOUNT_BY_AGE_SQL),
+    (search.amount_by_gender, search.AMOUNT_BY_GENDER_SQL),
+    (search.age_band_share, search.AGE_BAND_SHARE_SQL),
+    (search.gender_share, search.GENDER_SHARE_SQL),
+    (search.top_age_buckets, search.TOP_AGE_BUCKETS_SQL),
     (search.match_total, search.MATCH_TOTAL_SQL),
     (search.search_page, search.SEARCH_PAGE_SQL),
     (search.relevance_rank, search.RELEVANCE_RANK_SQL),

@@ -59,3 +59,29 @@ def test_search_pages_partition_the_ranked_hits(spark, sf001):
                                                                           size=2).collect()]
     assert sorted(paged) == sorted(ranked)
     assert search.match_total(spark, sf001, keyword="PRO").first()["total"] == len(ranked)
+
+
+def test_batch_search_equals_one_search_per_request(spark, sf001):
+    from tests.compare import duckdb_rows, norm
+
+    requests = spark.read.parquet(f"{sf001}/search_requests.parquet").collect()
+    totals = {r["request_id"]: r for r in search.batch_search_totals(spark, sf001).collect()}
+    pages = {}
+    for r in search.batch_search_pages(spark, sf001).collect():
+        pages.setdefault(r["request_id"], []).append((r["rank"], r["detail_id"], norm(r["score"])))
+    base_len = len(search._day_hits_sql())
+    for req in requests:
+        kw = req["keyword"] or ""
+        base = search._day_hits_sql(kw, req["dt"])
+        total = duckdb_rows(sf001, base + search.MATCH_TOTAL_SQL[base_len:])[0][0]
+        ages = dict(duckdb_rows(sf001, base + search.AGE_BAND_SHARE_SQL[base_len:]))
+        genders = dict(duckdb_rows(sf001, base + search.GENDER_SHARE_SQL[base_len:]))
+        got = totals[req["request_id"]]
+        assert got["total"] == total
+        assert (got["age_under_20"], got["age_20_to_29"], got["age_30_plus"]) == (
+            ages["under_20"], ages["20_to_29"], ages["30_plus"])
+        assert (got["male"], got["female"]) == (genders["male"], genders["female"])
+        ranked = duckdb_rows(sf001, base + search.RELEVANCE_RANK_SQL[base_len:])
+        lo, hi = (req["startpage"] - 1) * req["size"] + 1, req["startpage"] * req["size"]
+        want = sorted((rank, detail, norm(score)) for detail, score, rank in ranked if lo <= rank <= hi)
+        assert sorted(pages.get(req["request_id"], [])) == want

@@ -1,4 +1,4 @@
-"""Builders for small hand-made inputs."""
+"""Builders for small hand-made inputs; every message and row they make is invented for the tests."""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ def parsed(spark, values):
 
 
 def test_reject_reasons(spark):
+    # Made-up messages for the test; several are deliberately broken.
     values = [
         "{oops",                                   # cut off: not JSON
         "[1, 2]",                                  # JSON, not an object

@@ -13,6 +13,7 @@ def parsed(spark, values):
 
 
 def test_reject_reasons(spark):
+    # Made-up envelopes for the test; several are deliberately broken.
     values = [
         "{oops",                                                  # malformed
         {"table": 5, "type": "INSERT", "data": []},               # table not a string
@@ -87,6 +88,7 @@ def test_deletes_are_ignored_unless_applied(spark):
 def test_snapshot_comes_first_and_is_text(spark):
     import datetime as dt
 
+    # A made-up user row for the test.
     snap = spark.createDataFrame(
         [(1, " Nick 😀 ", dt.date(2001, 2, 3), dt.datetime(2024, 3, 1, 4, 5, 6), None, "")],
         "id bigint, nick_name string, birthday date, create_time timestamp, email string, status string",

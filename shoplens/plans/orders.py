@@ -343,3 +343,17 @@ LEFT JOIN prov ON ht.province_id = prov.id
 
 # DuckDB SQL: the wide order-line table.
 ORDER_WIDE_BUILD_SQL = WIDE_CTE_SQL + "SELECT * FROM wide"
+
+
+# DuckDB SQL: one day of the wide table.
+ORDER_WIDE_DAY_SQL = WIDE_CTE_SQL + f"SELECT * FROM wide WHERE create_date = '{DEFAULT_DAY}'"
+
+# DuckDB SQL: wide lines whose user or province is unknown.
+ORDER_WIDE_DIM_GAPS_SQL = WIDE_CTE_SQL + """
+SELECT * FROM (
+  SELECT detail_id, order_id, user_id, province_id,
+         user_id IS NULL OR user_id NOT IN (SELECT id FROM usr) AS missing_user,
+         province_id IS NULL OR province_id NOT IN (SELECT id FROM prov) AS missing_province
+  FROM wide
+) WHERE missing_user OR missing_province
+"""

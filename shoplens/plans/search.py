@@ -325,3 +325,42 @@ SELECT * FROM (
   FROM hits WHERE user_age IS NOT NULL GROUP BY user_age
 ) WHERE rank <= 10
 """
+
+
+# DuckDB SQL: the two priciest rows sharing any keyword token.
+KEYWORD_MATCH_ANY_SQL = _day_hits_sql() + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY order_price DESC, detail_id) AS rank, sku_name, order_price
+  FROM docs, q WHERE len(q.terms) > 0 AND len(list_intersect(docs.toks, q.terms)) > 0
+) WHERE rank <= 2
+"""
+
+# DuckDB SQL: the first page of twenty hits by relevance with buyer fields.
+SALE_DETAIL_SQL = RELEVANCE_RANK_SQL.replace(
+    "SELECT detail_id, score, row_number() OVER (ORDER BY score DESC, detail_id) AS rank FROM scores",
+    """, ranked AS (SELECT detail_id, score, row_number() OVER (ORDER BY score DESC, detail_id) AS rank FROM scores)
+SELECT rank, ranked.detail_id, score, sku_name, split_total_amount, user_age, user_gender
+FROM ranked JOIN hits USING (detail_id) WHERE rank <= 20""",
+)
+
+# DuckDB SQL: compatibility shares over the ten most frequent ages and two most frequent genders.
+SHARES_COMPAT_SQL = _day_hits_sql() + f"""
+, ages AS (SELECT user_age, sum(split_total_amount) AS amount FROM (
+    SELECT user_age, split_total_amount, count(*) OVER (PARTITION BY user_age) AS n FROM hits WHERE user_age IS NOT NULL)
+  GROUP BY user_age, n ORDER BY n DESC, user_age LIMIT 10)
+, genders AS (SELECT user_gender, sum(split_total_amount) AS amount FROM (
+    SELECT user_gender, split_total_amount, count(*) OVER (PARTITION BY user_gender) AS n FROM hits
+    WHERE user_gender IS NOT NULL)
+  GROUP BY user_gender, n ORDER BY n DESC, user_gender LIMIT 2)
+, t AS (SELECT coalesce(sum(amount), 0) AS total,
+               coalesce(sum(amount) FILTER (WHERE user_age < 20), 0) AS b1,
+               coalesce(sum(amount) FILTER (WHERE user_age >= 20 AND user_age < 30), 0) AS b2,
+               coalesce(sum(amount) FILTER (WHERE user_age >= 30), 0) AS b3 FROM ages)
+, g AS (SELECT coalesce(sum(amount) FILTER (WHERE user_gender = 'M'), 0) AS m,
+               coalesce(sum(amount) FILTER (WHERE user_gender <> 'M'), 0) AS f FROM genders)
+SELECT 'age' AS chart, 'under_20' AS name, {_share_sql('b1', 'total')} AS value FROM t
+UNION ALL SELECT 'age', '20_to_29', {_share_sql('b2', 'total')} FROM t
+UNION ALL SELECT 'age', '30_plus', {_share_sql('b3', 'total')} FROM t
+UNION ALL SELECT 'gender', 'male', {_share_sql('m', 'total')} FROM t, g
+UNION ALL SELECT 'gender', 'female', {_share_sql('f', 'total')} FROM t, g
+"""

@@ -41,6 +41,11 @@ CASES = [
     (orders.order_enrich_user, orders.ORDER_ENRICH_USER_SQL),
     (orders.order_enrich_province, orders.ORDER_ENRICH_PROVINCE_SQL),
     (orders.order_wide_build, orders.ORDER_WIDE_BUILD_SQL),
+    (orders.order_wide_day, orders.ORDER_WIDE_DAY_SQL),
+    (orders.order_wide_dim_gaps, orders.ORDER_WIDE_DIM_GAPS_SQL),
+    (search.keyword_match_any, search.KEYWORD_MATCH_ANY_SQL),
+    (search.sale_detail, search.SALE_DETAIL_SQL),
+    (search.shares_compat, search.SHARES_COMPAT_SQL),
     (search.keyword_match_all, search.KEYWORD_MATCH_ALL_SQL),
     (search.amount_by_age, search.AMOUNT_BY_AGE_SQL),
     (search.amount_by_gender, search.AMOUNT_BY_GENDER_SQL),

@@ -271,3 +271,85 @@ USER_DIM_SQL = dimension_sql("user_info", {"gender": "gender", "birthday": "CAST
 DIM_PROVINCE_CURRENT_SQL = CHANGE_ROWS_SQL + PROVINCE_DIM_SQL + """
 SELECT id, name, area_code, iso_code, iso_3166_2 FROM prov
 """
+
+
+_ROW_MAP_SQL = "map_from_entries(list_filter(map_entries(json_transform(elem, '\"MAP(VARCHAR, VARCHAR)\"')), lambda e: e.value IS NOT NULL))"
+
+# DuckDB SQL: one row per changed record with its non-null values.
+CDC_CHANGE_ROWS_SQL = CHANGE_ROWS_SQL + f"""
+SELECT log_partition, log_offset, CAST(pos AS INTEGER) AS pos, tbl AS "table", typ AS "type", es, {_ROW_MAP_SQL} AS "row"
+FROM change_rows
+"""
+
+# DuckDB SQL: fact messages aimed at their topics.
+CDC_ROUTE_SQL = CHANGE_ROWS_SQL + f"""
+SELECT log_partition, log_offset, CAST(pos AS INTEGER) AS pos,
+       'DWD_' || upper(tbl) || '_' || CASE typ WHEN 'INSERT' THEN 'I' WHEN 'UPDATE' THEN 'U' ELSE 'D' END AS topic,
+       CASE WHEN regexp_full_match(json_extract_string(elem, '$.id'), '-?[0-9]+')
+            THEN TRY_CAST(json_extract_string(elem, '$.id') AS BIGINT) END AS row_id,
+       {_ROW_MAP_SQL} AS payload
+FROM change_rows
+WHERE tbl IN ('order_info', 'order_detail') AND typ IN ('INSERT', 'UPDATE', 'DELETE')
+"""
+
+# DuckDB SQL: dimension change rows as keyed cell updates.
+DIM_CHANGE_ROWS_SQL = CHANGE_ROWS_SQL + """
+, d AS (
+  SELECT *, json_extract_string(elem, '$."' || pk0 || '"') AS key_value FROM change_rows
+  WHERE tbl IN ('user_info', 'base_province') AND pk0 IS NOT NULL
+)
+SELECT log_partition, log_offset, CAST(pos AS INTEGER) AS pos, 'DIM_' || upper(tbl) AS target, key_value,
+       reverse(lpad(key_value, CAST(greatest(10, length(key_value)) AS INTEGER), '0')) AS rowkey, typ AS op,
+       map_from_entries(list_filter(map_entries(json_transform(elem, '"MAP(VARCHAR, VARCHAR)"')),
+                                    lambda e: e.value IS NOT NULL AND e.value <> '')) AS cells
+FROM d WHERE key_value IS NOT NULL
+"""
+
+
+def _user_dim_full_sql(apply_deletes: bool) -> str:
+    deletes = """
+  WHERE id NOT IN (
+    SELECT rid FROM (
+      SELECT rid, typ, row_number() OVER (PARTITION BY rid ORDER BY es DESC NULLS LAST, log_partition DESC,
+                                          log_offset DESC, pos DESC) AS rn
+      FROM uc_rows WHERE rid IS NOT NULL
+    ) WHERE rn = 1 AND typ = 'DELETE')""" if apply_deletes else ""
+    return CHANGE_ROWS_SQL + f"""
+, uc_rows AS (
+  SELECT *, CASE WHEN regexp_full_match(json_extract_string(elem, '$."' || pk0 || '"'), '-?[0-9]+')
+                 THEN TRY_CAST(json_extract_string(elem, '$."' || pk0 || '"') AS BIGINT) END AS rid
+  FROM change_rows WHERE tbl = 'user_info' AND pk0 IS NOT NULL
+), snap_text AS (
+  SELECT id, CAST(id AS VARCHAR) AS "id_", login_name, nick_name, name, phone_num, email, user_level,
+         CAST(birthday AS VARCHAR) AS birthday, gender,
+         strftime(create_time, '%Y-%m-%d %H:%M:%S') AS create_time,
+         strftime(operate_time, '%Y-%m-%d %H:%M:%S') AS operate_time, status
+  FROM user_info
+), snap_cells AS (
+  SELECT id, CASE WHEN col = 'id_' THEN 'id' ELSE col END AS col, val, 0 AS src, NULL::BIGINT AS es,
+         NULL::INTEGER AS lp, NULL::BIGINT AS lo, NULL::INTEGER AS pos
+  FROM (UNPIVOT snap_text ON COLUMNS(* EXCLUDE (id)) INTO NAME col VALUE val)
+), change_cells AS (
+  SELECT rid AS id, e.key AS col, e.value AS val, 1 AS src, es, log_partition AS lp, log_offset AS lo, pos
+  FROM (SELECT *, unnest(map_entries(json_transform(elem, '"MAP(VARCHAR, VARCHAR)"'))) AS e
+        FROM uc_rows WHERE rid IS NOT NULL)
+), latest AS (
+  SELECT id, col, val FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, col ORDER BY src DESC, es DESC NULLS LAST, lp DESC NULLS LAST,
+                                 lo DESC NULLS LAST, pos DESC NULLS LAST) AS rn
+    FROM (SELECT * FROM snap_cells UNION ALL SELECT * FROM change_cells)
+    WHERE val IS NOT NULL AND val <> ''
+  ) WHERE rn = 1
+)
+SELECT id, max(val) FILTER (WHERE col = 'gender') AS gender, max(val) FILTER (WHERE col = 'birthday') AS birthday,
+       map_from_entries(list(struct_pack(key := col, value := val))) AS cells
+FROM latest{deletes}
+GROUP BY id
+"""
+
+
+# DuckDB SQL: the current user dimension, every column merged.
+DIM_USER_CURRENT_SQL = _user_dim_full_sql(False)
+
+# DuckDB SQL: the current user dimension when deletes are applied.
+DIM_USER_CURRENT_WITH_DELETES_SQL = _user_dim_full_sql(True)

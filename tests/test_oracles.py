@@ -27,6 +27,11 @@ CASES = [
     (activity.realtime_total, activity.REALTIME_TOTAL_SQL),
     (cdc.cdc_parse, cdc.CDC_PARSE_SQL),
     (cdc.cdc_rejects, cdc.CDC_REJECTS_SQL),
+    (cdc.cdc_change_rows, cdc.CDC_CHANGE_ROWS_SQL),
+    (cdc.cdc_route, cdc.CDC_ROUTE_SQL),
+    (cdc.dim_change_rows, cdc.DIM_CHANGE_ROWS_SQL),
+    (cdc.dim_user_current, cdc.DIM_USER_CURRENT_SQL),
+    (cdc.dim_user_current_with_deletes, cdc.DIM_USER_CURRENT_WITH_DELETES_SQL),
     (cdc.cdc_table_counts, cdc.CDC_TABLE_COUNTS_SQL),
     (cdc.dim_rowkey, cdc.DIM_ROWKEY_SQL),
     (orders.order_headers, orders.ORDER_HEADERS_SQL),

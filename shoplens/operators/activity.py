@@ -105,27 +105,30 @@ def first_visits(entries: DataFrame, keep_position: bool = False) -> DataFrame:
     reduced on the map side before the shuffle.  The result does not depend on
     message order, batch boundaries or replays.
     """
-    best = F.min(
-        F.struct("ts", "log_partition", "log_offset", "uid", "ar", "ch", "vc", "hr")
-    ).alias("w")
+    fields = ["ts", "log_partition", "log_offset", "uid", "ar", "ch", "vc", "hr"]
+    best = F.min(F.struct(*fields, *(["kafka_time"] if keep_position else []))).alias("w")
     out = entries.groupBy("dt", "mid").agg(best)
     cols = [F.col("mid"), *[F.col(f"w.{c}").alias(c) for c in ["uid", "ar", "ch", "vc"]], F.col("dt")]
     cols += [F.col("w.hr").alias("hr"), F.col("w.ts").alias("ts")]
     if keep_position:
-        cols += [F.col("w.log_partition").alias("log_partition"), F.col("w.log_offset").alias("log_offset")]
+        cols += [F.col("w.log_partition").alias("log_partition"), F.col("w.log_offset").alias("log_offset"),
+                 F.col("w.kafka_time").alias("kafka_time")]
     return out.select(*cols)
 
 
-def first_visits_by_arrival(entries: DataFrame) -> DataFrame:
+def first_visits_by_arrival(entries: DataFrame, keep_position: bool = False) -> DataFrame:
     """One row per (dt, mid): the entry that reached the broker first, ties by least (partition, offset)."""
     best = F.min(
         F.struct("kafka_time", "log_partition", "log_offset", "uid", "ar", "ch", "vc", "hr", "ts")
     ).alias("w")
     out = entries.groupBy("dt", "mid").agg(best)
-    return out.select(
-        "mid", *[F.col(f"w.{c}").alias(c) for c in ["uid", "ar", "ch", "vc"]], "dt", F.col("w.hr").alias("hr"),
-        F.col("w.ts").alias("ts"),
-    )
+    cols = [
+        F.col("mid"), *[F.col(f"w.{c}").alias(c) for c in ["uid", "ar", "ch", "vc"]], F.col("dt"),
+        F.col("w.hr").alias("hr"), F.col("w.ts").alias("ts"),
+    ]
+    if keep_position:
+        cols += [F.col(f"w.{c}").alias(c) for c in ["log_partition", "log_offset", "kafka_time"]]
+    return out.select(*cols)
 
 
 def device_first_seen(entries: DataFrame) -> DataFrame:

@@ -28,30 +28,35 @@ DAU_TABLE_SCHEMA = T.StructType(
     + [
         T.StructField("log_partition", T.IntegerType()),
         T.StructField("log_offset", T.LongType()),
+        T.StructField("kafka_time", T.TimestampType()),
         T.StructField("bucket", T.IntegerType()),
     ]
 )
+# Order key of the winning visit: the earliest event, or the first to reach the broker.
+WINNER_ORDER = {"earliest": ["ts", "log_partition", "log_offset"],
+                "arrival": ["kafka_time", "log_partition", "log_offset"]}
 
 
 def candidates_from_parsed(parsed: DataFrame, buckets: int = DEFAULT_BUCKETS,
-                           allowed_lateness_hours: int | None = None) -> DataFrame:
+                           allowed_lateness_hours: int | None = None, winner: str = "earliest") -> DataFrame:
     """First visits of already parsed messages, with their position and storage bucket."""
     entries = act.entry_pages(act.valid_page_log(parsed))
     if allowed_lateness_hours is not None:
         entries = entries.where(~act.is_late_entry(allowed_lateness_hours))
-    visits = act.first_visits(entries, keep_position=True)
+    pick = act.first_visits if winner == "earliest" else act.first_visits_by_arrival
+    visits = pick(entries, keep_position=True)
     return visits.withColumn("bucket", key_bucket(["mid"], buckets)).select(*DAU_TABLE_SCHEMA.fieldNames())
 
 
 def first_visit_candidates(messages: DataFrame, buckets: int = DEFAULT_BUCKETS,
-                           allowed_lateness_hours: int | None = None) -> DataFrame:
+                           allowed_lateness_hours: int | None = None, winner: str = "earliest") -> DataFrame:
     """A batch's first visits with their position and storage bucket, ready for :func:`upsert_first_visits`."""
-    return candidates_from_parsed(act.parse_page_log(messages), buckets, allowed_lateness_hours)
+    return candidates_from_parsed(act.parse_page_log(messages), buckets, allowed_lateness_hours, winner)
 
 
-def upsert_first_visits(candidates: DataFrame, table_path: str) -> None:
-    """Merge first-visit candidates into the device table; the earliest visit of a key wins."""
-    upsert_by_key(candidates, table_path, ["dt", "mid"], ["dt", "bucket"], ["ts", "log_partition", "log_offset"], "min")
+def upsert_first_visits(candidates: DataFrame, table_path: str, winner: str = "earliest") -> None:
+    """Merge first-visit candidates into the device table; the earliest (or first-arrived) visit of a key wins."""
+    upsert_by_key(candidates, table_path, ["dt", "mid"], ["dt", "bucket"], WINNER_ORDER[winner], "min")
 
 
 def read_dau_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -74,11 +79,14 @@ def start_dau_job(
     allowed_lateness_hours: int | None = None,
     on_batch_written: BatchHook | None = None,
     state_partitions: int | None = None,
+    winner: str = "earliest",
 ) -> StreamingQuery:
     """Start the job on a message stream (see :mod:`shoplens.sources.topics`).
 
     With ``allowed_lateness_hours`` a visit reaching the broker that long
     after its day ended is dropped, as when the day's state has expired.
+    ``winner="arrival"`` keeps the visit that reached the broker first
+    instead of the earliest event; the set of keys is the same either way.
     """
     parsed = act.parse_page_log(messages).observe(
         "page_log",
@@ -87,10 +95,10 @@ def start_dau_job(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        candidates = candidates_from_parsed(batch, buckets, allowed_lateness_hours)
+        candidates = candidates_from_parsed(batch, buckets, allowed_lateness_hours, winner)
         if rejects_path:
             write_batch_partition(act.page_log_rejects(batch), rejects_path, batch_id)
-        upsert_first_visits(candidates, table_path)
+        upsert_first_visits(candidates, table_path, winner)
 
     return start_batches(parsed, process, checkpoint_location, trigger, "daily_active_devices", on_batch_written,
                          state_partitions)

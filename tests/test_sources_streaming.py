@@ -61,3 +61,13 @@ def test_cdc_job_takes_bootstrap_then_changes(spark, work_dir):
     q.awaitTermination()
     cells = read_dimension(spark, dim).first()["cells"]
     assert cells == {"id": "1", "gender": "F", "birthday": "2000-01-01"}
+
+
+def test_dau_job_can_keep_the_first_arrival(spark, work_dir):
+    landing, table = f"{work_dir}/landing", f"{work_dir}/table"
+    land(spark, messages(spark, [log("m", ms("2024-03-05 10:00:00"), ch="first")]), landing)
+    land(spark, messages(spark, [log("m", ms("2024-03-05 09:00:00"), ch="earlier")], start_offset=1), landing)
+    q = start_dau_job(read_message_stream(spark, landing, 1), table, f"{work_dir}/ck", trigger="available_now",
+                      winner="arrival")
+    q.awaitTermination()
+    assert [(r["hr"], r["ch"]) for r in read_dau_table(spark, table).collect()] == [("10", "first")]

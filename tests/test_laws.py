@@ -85,3 +85,12 @@ def test_batch_search_equals_one_search_per_request(spark, sf001):
         lo, hi = (req["startpage"] - 1) * req["size"] + 1, req["startpage"] * req["size"]
         want = sorted((rank, detail, norm(score)) for detail, score, rank in ranked if lo <= rank <= hi)
         assert sorted(pages.get(req["request_id"], [])) == want
+
+
+def test_late_bound_splits_each_day(spark, sf001):
+    bound = {r["dt"]: r for r in activity.dau_late_bound(spark, sf001).collect()}
+    daily = {r["dt"]: r for r in activity.dau_daily_series(spark, sf001).collect()}
+    assert bound.keys() == daily.keys()
+    for dt, r in bound.items():
+        assert r["devices"] + r["late_only_devices"] == daily[dt]["devices"]
+        assert r["late_entries"] <= daily[dt]["entries"]

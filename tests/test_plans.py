@@ -56,3 +56,12 @@ def test_hot_device_is_combined_before_the_shuffle(spark):
     assert "partial_min" in text
     hot = [r for r in visits.collect() if r["mid"] == "hot"]
     assert len(hot) == 1 and hot[0]["ts"] == ms("2024-03-05 10:00:00")
+
+
+def test_small_province_side_is_broadcast_at_run_time(spark, sf0001):
+    """No hint is given; adaptive execution broadcasts the province rows once their size is measured."""
+    wide = orders.order_wide_build(spark, sf0001)
+    wide.write.format("noop").mode("overwrite").save()
+    final = plan_text(wide)
+    lines = [l for l in final.split("\n") if "BroadcastHashJoin" in l and "province_key" in l]
+    assert lines, final[:2000]

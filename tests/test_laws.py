@@ -94,3 +94,18 @@ def test_late_bound_splits_each_day(spark, sf001):
     for dt, r in bound.items():
         assert r["devices"] + r["late_only_devices"] == daily[dt]["devices"]
         assert r["late_entries"] <= daily[dt]["entries"]
+
+
+def test_ranged_snapshot_read_equals_the_table(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/user_info.parquet")
+    for splits in (1, 4, 16):
+        got = cdc.user_snapshot_read(spark, sf001, num_splits=splits)
+        assert got.columns == table.columns
+        assert got.exceptAll(table).count() == 0 and table.exceptAll(got).count() == 0
+
+
+def test_bootstrap_round_trip_keeps_non_blank_cells(spark, sf001):
+    back = {r["id"]: r["cells"] for r in cdc.snapshot_roundtrip(spark, sf001).collect()}
+    boot = {r["row_id"]: {k: v for k, v in r["data"].items() if v != ""}
+            for r in cdc.dim_bootstrap(spark, sf001).where("table = 'user_info'").collect()}
+    assert back == boot

@@ -109,3 +109,11 @@ def test_bootstrap_round_trip_keeps_non_blank_cells(spark, sf001):
     boot = {r["row_id"]: {k: v for k, v in r["data"].items() if v != ""}
             for r in cdc.dim_bootstrap(spark, sf001).where("table = 'user_info'").collect()}
     assert back == boot
+
+
+def test_approximate_devices_stay_within_five_percent(spark, sf001):
+    exact = {r["dt"]: r["devices"] for r in activity.dau_daily_series(spark, sf001).collect()}
+    approx = {r["dt"]: r["approx_devices"] for r in activity.approx_daily_devices(spark, sf001).collect()}
+    assert approx.keys() == exact.keys()
+    for dt, n in exact.items():
+        assert abs(approx[dt] - n) <= 0.05 * n

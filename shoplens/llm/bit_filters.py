@@ -7,10 +7,16 @@ more rows pass to the exact step behind it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.words import mix
+
 BITS = 24
 
 
@@ -26,3 +32,35 @@ def bit_filter(rows: DataFrame) -> np.ndarray:
 def may_hold(bits: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Whether the filter has the bits at ``positions``."""
     return (bits[positions >> 3] >> (positions & 7).astype(np.uint8)) & 1 > 0
+
+
+def _id_positions(batch: pa.RecordBatch) -> np.ndarray:
+    ids = np.asarray(pc.fill_null(batch.column("doc_id"), 0)).astype(np.int64).view(np.uint64)
+    return (mix(ids) >> np.uint64(64 - BITS)).astype(np.int64)
+
+
+def _id_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(_id_positions(batch)))], names=["bit"])
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """The filter of the ids in column ``doc_id``."""
+    return bit_filter(ids.select("doc_id").where("doc_id IS NOT NULL").mapInArrow(_id_bits, "bit long"))
+
+
+def perhaps_listed(documents: DataFrame, ids: np.ndarray, listed: bool = True) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id`` may be in the filter, or with ``listed=False`` all others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(ids, _id_positions(batch)) == listed))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` without those named in ``ids`` (``doc_id``); only rows that may be named are shuffled."""
+    named = id_filter(ids)
+    rest = perhaps_listed(documents, named).join(ids.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    return perhaps_listed(documents, named, listed=False).unionByName(rest)

@@ -8,8 +8,9 @@ Two documents link when their sets of ``SHINGLE``-word sequences overlap by
    any common order.  The order puts sequences that recur within a batch last,
    so that boilerplate rarely brings documents together.  Documents that share
    such a sequence form a bucket; buckets with equal members are kept once.
-3. Each member is compared with the first of its bucket.  That joins most
-   groups of copies with one comparison per member instead of one per pair.
+3. Each member is compared with the first of its bucket, if the bitmaps of both
+   allow a link.  That joins most groups of copies with one comparison per member
+   instead of one per pair.
 4. Buckets that still hold several groups get a signature tree each: leaves
    hold a bitmap and size of one document, nodes the OR of their bitmaps and the
    range of sizes.  A traversal of node pairs drops those whose greatest
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.bit_filters import BITS, bit_filter, may_hold
+from shoplens.llm.bit_filters import BITS, bit_filter, id_filter, may_hold, perhaps_listed
 from shoplens.llm.components import connected_components
 from shoplens.llm.lineage import saved
 from shoplens.llm.words import SPACED, Words, as_lists, mix, runs, text_slices
@@ -34,8 +35,6 @@ from shoplens.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
-#: Bits of a document's signature.
-SIGNATURE_BITS = 1024
 #: Documents of one bucket that meet in one task; larger buckets are split in blocks, compared in pairs.
 BLOCK = 1024
 #: Occurrences in a batch that make a sequence frequent; it only changes the order, never the result.
@@ -76,6 +75,28 @@ def _sums(values: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
     return total[ends[1:]] - total[ends[:-1]]
 
 
+def _widths(counts: np.ndarray) -> np.ndarray:
+    """Bits of the signature for a set of each size: a power of two, twice the size or more, 64 at least."""
+    return 1 << np.ceil(np.log2(np.maximum(2 * counts, 64))).astype(np.int64)
+
+
+def _signatures(of: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
+    widths = _widths(counts)
+    starts = np.cumsum(widths) - widths
+    bits = np.zeros(int(widths.sum()), dtype=bool)
+    bits[starts[of] + (mix(hashes) & (widths[of] - 1).astype(_U)).astype(np.int64)] = True
+    offsets = np.append(starts, len(bits)) // 8
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.packbits(bits))])
+
+
+def _folded(signature: bytes, width: int) -> bytes:
+    """The signature that the same set has with fewer bits."""
+    while 8 * len(signature) > width:
+        half = len(signature) // 2
+        signature = (int.from_bytes(signature[:half]) | int.from_bytes(signature[half:])).to_bytes(half)
+    return signature
+
+
 def _sets(frequent: np.ndarray):
     """Per document: size and digest of its set, its signature, and the sequences to meet others by."""
 
@@ -85,8 +106,6 @@ def _sets(frequent: np.ndarray):
             size = part.num_rows
             counts = np.bincount(of, minlength=size)
             digest = _sums(mix(hashes), of, size)
-            bits = np.zeros((size, SIGNATURE_BITS), dtype=bool)
-            bits[of, (mix(hashes) & _U(SIGNATURE_BITS - 1)).astype(np.int64)] = True
             late = may_hold(frequent, (hashes >> _U(_HASH_BITS - BITS)).astype(np.int64)).astype(_U)
             keys = np.sort((of.astype(_U) << _U(48)) | (late << _U(47)) | hashes)
             rank = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -96,7 +115,7 @@ def _sets(frequent: np.ndarray):
                     part.column("doc_id"),
                     pa.array(counts),
                     pa.array(digest.view(np.int64)),
-                    pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary()),
+                    _signatures(of, hashes, counts),
                     as_lists(keys[first] & _U((1 << _HASH_BITS) - 1), of[first], size),
                 ],
                 names=["doc_id", "n_shingles", "digest", "signature", "keys"],
@@ -105,21 +124,6 @@ def _sets(frequent: np.ndarray):
     return run
 
 
-def _pick_texts(wanted: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = (mix(np.asarray(batch.column("doc_id")).astype(np.int64).view(_U)) >> _U(64 - BITS)).astype(np.int64)
-            yield batch.filter(pa.array(may_hold(wanted, at)))
-
-    return run
-
-
-def _id_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bits = mix(np.asarray(batch.column("doc_id")).astype(np.int64).view(_U)) >> _U(64 - BITS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(bits).view(np.int64))], names=["bit"])
-
-
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose texts link."""
     for part in text_slices(batches):
@@ -135,13 +139,31 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def linked_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose texts link; only texts that some pair names are shuffled."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = bit_filter(ids.mapInArrow(_id_bits, "bit long"))
-    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_pick_texts(wanted), "doc_id long, text string")
+    texts = perhaps_listed(documents.select("doc_id", "text"), id_filter(ids))
     other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text"))
     both = pairs.join(other, "b").join(texts.withColumnRenamed("doc_id", "a"), "a")
     return both.select("a", "b", "text", "other_text").mapInArrow(_linked, "a long, b long").distinct()
 
 
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that their sizes and signatures allow to link."""
+    for batch in batches:
+        keep = []
+        for size, bits, other_size, other_bits in zip(*(batch.column(c).to_pylist() for c in ("n_a", "bits_a", "n_b", "bits_b")), strict=True):
+            width = 8 * min(len(bits), len(other_bits))
+            a, b = int.from_bytes(_folded(bits, width)), int.from_bytes(_folded(other_bits, width))
+            shared = min(size - (a & ~b).bit_count(), other_size - (b & ~a).bit_count())
+            keep.append(100 * shared >= PERCENT * (size + other_size - shared))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _may_link(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    def side(x: str) -> DataFrame:
+        return classes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"bits_{x}"))
+
+    return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_similar, "a long, b long")
+
+
 def _signature_pairs(sizes: np.ndarray, bits: np.ndarray, groups: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of documents in different groups that may link, by a dual traversal of one signature tree.
 
@@ -186,14 +208,17 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def pairs(table: pa.Table, last: bool) -> tuple[pa.RecordBatch | None, pa.Table | None]:
         table = table.combine_chunks()
-        key, pair = np.asarray(table.column("key")), np.asarray(table.column("pair"))
-        new = np.append(runs(key, pair), len(key))
+        key, pair, width = (np.asarray(table.column(c)) for c in ("key", "pair", "width"))
+        new = np.append(runs(key, pair, width), len(key))
         upto = len(new) - (1 if last else 2)
         ids, sizes = np.asarray(table.column("doc_id")), np.asarray(table.column("n_shingles"))
         groups, sides = np.asarray(table.column("component")), np.asarray(table.column("side"))
         found = []
         for s, e in zip(new[:upto].tolist(), new[1 : upto + 1].tolist(), strict=True):
-            bits = np.frombuffer(b"".join(table.column("signature").slice(s, e - s).to_pylist()), dtype=_U).reshape(e - s, -1)
+            if e - s < 2:
+                continue
+            same_width = [_folded(x, width[s]) for x in table.column("signature").slice(s, e - s).to_pylist()]
+            bits = np.frombuffer(b"".join(same_width), dtype=_U).reshape(e - s, -1)
             a, b = _signature_pairs(sizes[s:e], bits, groups[s:e], sides[s:e])
             if len(a):
                 found.append(np.stack([np.minimum(ids[s + a], ids[s + b]), np.maximum(ids[s + a], ids[s + b])]))
@@ -222,10 +247,15 @@ def _across_groups(members: DataFrame, classes: DataFrame, groups: DataFrame) ->
         .withColumn("side", F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int")))
     )
     # With several blocks, a block meets itself once, in the pair of its own number.
+    # A tree compares signatures of one width.  The smallest sets of a width may link with
+    # the largest of the width below, and so appear there as well.
     full = rows.join(classes.select("doc_id", "n_shingles", "signature"), "doc_id")
+    own = 8 * F.length("signature")
+    below = (own > 64) & (F.col("n_shingles") * 4 * PERCENT <= 100 * own)
+    width = F.explode(F.when(below, F.array(own, (own / 2).cast("int"))).otherwise(F.array(own)))
     return (
-        full.select("key", "pair", "side", "doc_id", "component", "n_shingles", "signature")
-        .repartition("key", "pair").sortWithinPartitions("key", "pair").mapInArrow(_bucket_pairs, "a long, b long").distinct()
+        full.select("key", "pair", width.alias("width"), "side", "doc_id", "component", "n_shingles", "signature")
+        .repartition("key", "pair", "width").sortWithinPartitions("key", "pair", "width").mapInArrow(_bucket_pairs, "a long, b long").distinct()
     )
 
 
@@ -252,7 +282,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     alike = shared.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("who"))
     members = saved(shared.join(alike.groupBy("n", "who").agg(F.min("key").alias("key")), "key").select("key", "doc_id", "leader"))
     stars = members.where("leader < doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = saved(linked_pairs(saved(stars), texts))
+    links = saved(linked_pairs(saved(_may_link(stars, classes)), texts))
     more = linked_pairs(saved(_across_groups(members, classes, connected_components(links))), texts)
     groups = connected_components(links.union(more)).withColumnsRenamed({"node": "first_id", "component": "group"})
     placed = sets.select("doc_id", *equal).join(least, equal, "left").join(groups, "first_id", "left")

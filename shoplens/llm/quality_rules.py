@@ -33,6 +33,9 @@ MOST_WORD_DISTANCE = 0.6
 #: Common words from which on their shares are judged.
 LEAST_COMMON_WORDS = 40
 
+#: Languages, at a kilobyte each, up to which the references are sent to all tasks instead of shuffled.
+SMALL_TABLE = 1000
+
 #: Frequent words of English, German, French and Spanish.
 COMMON_WORDS = (
     "the of and to in a is that for it as was with be by on are this from or "
@@ -127,7 +130,8 @@ def _distance(own: str, reference: str) -> str:
     """SQL for the Jensen-Shannon distance of two arrays of counts; null if either is all zero."""
 
     def share(counts: str) -> str:
-        return f"transform({counts}, x -> x / nullif(aggregate({counts}, 0L, (a, y) -> a + y), 0L))"
+        # The sum is the one element of an outer array, so that it is taken once.
+        return f"transform(array(nullif(aggregate({counts}, 0L, (a, y) -> a + y), 0L)), total -> transform({counts}, x -> x / total))[0]"
 
     term = "IF(p = 0, 0D, p * log2(2 * p / (p + q))) + IF(q = 0, 0D, q * log2(2 * q / (p + q)))"
     terms = f"zip_with({share(own)}, {share(reference)}, (p, q) -> ({term}) / 2)"
@@ -152,7 +156,9 @@ def quality(documents: DataFrame) -> DataFrame:
         for c, n in (("characters", len(CHARACTER_CLASSES)), ("common", len(set(COMMON_WORDS))))
     ]
     plain = (F.col("n_symbols") * FEWER_SYMBOLS < F.col("n_words")) & ~F.col("base_failed")
-    languages = judged.where(plain).groupBy("lang").agg(*sums)
+    languages = saved(judged.where(plain).groupBy("lang").agg(*sums))
+    if languages.count() <= SMALL_TABLE:
+        languages = F.broadcast(languages)
     near = judged.join(languages, "lang", "left").select(
         "*", F.expr(_distance("characters", "all_characters")).alias("character_distance"),
         F.when(F.expr("aggregate(common, 0L, (a, x) -> a + x)") >= LEAST_COMMON_WORDS, F.expr(_distance("common", "all_common"))).alias("word_distance"),

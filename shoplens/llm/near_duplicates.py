@@ -35,6 +35,8 @@ from shoplens.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
+#: Least bits of a signature per sequence of the set; more bits bound the overlap more closely.
+SIGNATURE_BITS = 8
 #: Documents of one bucket that meet in one task; larger buckets are split in blocks, compared in pairs.
 BLOCK = 1024
 #: Occurrences in a batch that make a sequence frequent; it only changes the order, never the result.
@@ -76,8 +78,8 @@ def _sums(values: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
 
 
 def _widths(counts: np.ndarray) -> np.ndarray:
-    """Bits of the signature for a set of each size: a power of two, twice the size or more, 64 at least."""
-    return 1 << np.ceil(np.log2(np.maximum(2 * counts, 64))).astype(np.int64)
+    """Bits of the signature for a set of each size: a power of two, 64 at least."""
+    return 1 << np.ceil(np.log2(np.maximum(SIGNATURE_BITS * counts, 64))).astype(np.int64)
 
 
 def _signatures(of: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -251,7 +253,7 @@ def _across_groups(members: DataFrame, classes: DataFrame, groups: DataFrame) ->
     # the largest of the width below, and so appear there as well.
     full = rows.join(classes.select("doc_id", "n_shingles", "signature"), "doc_id")
     own = 8 * F.length("signature")
-    below = (own > 64) & (F.col("n_shingles") * 4 * PERCENT <= 100 * own)
+    below = (own > 64) & (F.col("n_shingles") * 2 * SIGNATURE_BITS * PERCENT <= 100 * own)
     width = F.explode(F.when(below, F.array(own, (own / 2).cast("int"))).otherwise(F.array(own)))
     return (
         full.select("key", "pair", width.alias("width"), "side", "doc_id", "component", "n_shingles", "signature")

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.bit_filters import id_filter, perhaps_listed
+from shoplens.llm.lineage import saved
 from shoplens.llm.words import SPACED, Words, as_lists, mix, runs, text_slices
 from shoplens.sources.tables import read_table
 
@@ -31,7 +33,7 @@ GRAM = 5
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per path: its anchor, where it starts, and a short hash per edge.
+    """One row per path: its anchor, its place (16 times the first word plus the number of edges), and a short hash per edge.
 
     A path that a smaller id of the same batch also has comes without edges.
     """
@@ -47,8 +49,8 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(whole * (2 * (where - at) + 1).astype(np.uint64), dtype=np.uint64)])
             of = words.text_of[at[new]]
             ids = np.asarray(part.column("doc_id"))[of]
-            first = (at[new] - words.first_word[of]).astype(np.int32)
-            found.append((ids, first, (ends - new).astype(np.int32), anchor[new], mix(total[ends] - total[new]), (whole >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+            first = at[new] - words.first_word[of]
+            found.append((ids, first, ends - new, anchor[new], mix(total[ends] - total[new]), (whole >> np.uint64(32)).astype(np.uint32).view(np.int32)))
         if not found:
             continue
         ids, first, length, anchor, path, edges = (np.concatenate(c) for c in zip(*found, strict=True))
@@ -63,11 +65,10 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 pa.array(key.view(np.int64)),
                 pa.array(ids),
-                pa.array(first),
-                pa.array(length),
+                pa.array(first * 16 + length),
                 as_lists(edges[np.repeat(~settled, length)], np.repeat(np.arange(len(ids)), sizes), len(ids)),
             ],
-            names=["anchor", "doc_id", "first", "length", "edges"],
+            names=["anchor", "doc_id", "place", "edges"],
         )
 
 
@@ -76,24 +77,24 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id, text``; other columns are ignored.  Returns
     ``doc_id, spans`` for documents with repetitions, where ``spans`` are the
-    word ranges ``start, end`` of repeated windows, sorted and partly
-    overlapping.  Null texts and texts under ``WINDOW`` words repeat nothing.
+    word ranges of repeated windows, sorted and partly overlapping, each as the
+    number ``start * 2**32 + end``.  Null texts and texts under ``WINDOW`` words repeat nothing.
     """
     paths = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        _paths, "anchor long, doc_id long, first int, length int, edges array<int>"
+        _paths, "anchor long, doc_id long, place long, edges array<int>"
     )
     same_anchor = Window.partitionBy("anchor").orderBy("doc_id")
     met = paths.select(
         "*", (F.min("doc_id").over(same_anchor) < F.col("doc_id")).alias("later"), F.lead("doc_id").over(same_anchor).alias("next")
     ).where("size(edges) = 0 OR later OR next IS NOT NULL")
     # Settled paths pass as one row each, with an edge of their own.
-    each = met.select("anchor", "doc_id", "first", "length", F.posexplode_outer("edges").alias("k", "edge"))
+    each = met.select("anchor", "doc_id", "place", F.posexplode_outer("edges").alias("k", "edge"))
     earliest = F.min("doc_id").over(Window.partitionBy("anchor", "edge"))
-    start = F.col("first") + F.coalesce("k", F.lit(0))
-    end = start + WINDOW + F.when(F.col("k").isNull(), F.col("length") - 1).otherwise(0)
+    start = (F.shiftright("place", 4) + F.coalesce("k", F.lit(0))).cast("int")
+    end = (start + WINDOW + F.when(F.col("k").isNull(), F.col("place") % 16 - 1).otherwise(0)).cast("int")
     repeated = each.withColumn("source", earliest).where("k IS NULL OR source < doc_id")
-    return repeated.select("doc_id", F.struct(start.alias("start"), end.alias("end")).alias("span")).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list("span")).alias("spans")
+    return repeated.select("doc_id", (F.shiftleft(start.cast("long"), 32) + end).alias("span")).groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("span")).alias("spans")
     )
 
 
@@ -101,11 +102,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         words = Words(part.column("text"), SPACED)
         spans = part.column("spans")
-        flat = spans.flatten()
+        flat = spans.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         of = np.repeat(np.arange(len(spans)), np.nan_to_num(spans.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
         cover = np.zeros(len(words.starts) + 1, np.int64)
-        np.add.at(cover, words.first_word[of] + flat.field("start").to_numpy(), 1)
-        np.add.at(cover, words.first_word[of] + flat.field("end").to_numpy(), -1)
+        np.add.at(cover, words.first_word[of] + (flat >> 32), 1)
+        np.add.at(cover, words.first_word[of] + (flat & 0xFFFFFFFF), -1)
         gone = np.cumsum(cover)[:-1] > 0
         removed = np.bincount(words.text_of[gone], minlength=len(spans))
         texts = []
@@ -122,7 +123,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` per document, where ``kept`` holds the words left, one space between."""
-    rows = documents.select("doc_id", "text").join(repeated_spans(documents), "doc_id", "left")
+    documents = documents.select("doc_id", "text")
+    spans = saved(repeated_spans(documents))
+    ids = id_filter(spans)
+    # Only texts that may have repetitions are shuffled to meet their spans.
+    touched = perhaps_listed(documents, ids).join(spans, "doc_id", "left")
+    others = perhaps_listed(documents, ids, listed=False).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    rows = touched.unionByName(others)
     return rows.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -37,6 +37,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Least bits of a signature per sequence of the set; more bits bound the overlap more closely.
 SIGNATURE_BITS = 8
+#: The same for the first comparison of each member with the first of its bucket.
+SKETCH_BITS = 2
 #: Documents of one bucket that meet in one task; larger buckets are split in blocks, compared in pairs.
 BLOCK = 1024
 #: Occurrences in a batch that make a sequence frequent; it only changes the order, never the result.
@@ -77,13 +79,9 @@ def _sums(values: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
     return total[ends[1:]] - total[ends[:-1]]
 
 
-def _widths(counts: np.ndarray) -> np.ndarray:
-    """Bits of the signature for a set of each size: a power of two, 64 at least."""
-    return 1 << np.ceil(np.log2(np.maximum(SIGNATURE_BITS * counts, 64))).astype(np.int64)
-
-
-def _signatures(of: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
-    widths = _widths(counts)
+def _signatures(of: np.ndarray, hashes: np.ndarray, counts: np.ndarray, bits_each: int) -> pa.Array:
+    """A bitmap per set, of a power of two of bits: ``bits_each`` per sequence or more, 64 at least."""
+    widths = 1 << np.ceil(np.log2(np.maximum(bits_each * counts, 64))).astype(np.int64)
     starts = np.cumsum(widths) - widths
     bits = np.zeros(int(widths.sum()), dtype=bool)
     bits[starts[of] + (mix(hashes) & (widths[of] - 1).astype(_U)).astype(np.int64)] = True
@@ -117,10 +115,11 @@ def _sets(frequent: np.ndarray):
                     part.column("doc_id"),
                     pa.array(counts),
                     pa.array(digest.view(np.int64)),
-                    _signatures(of, hashes, counts),
+                    _signatures(of, hashes, counts, SIGNATURE_BITS),
+                    _signatures(of, hashes, counts, SKETCH_BITS),
                     as_lists(keys[first] & _U((1 << _HASH_BITS) - 1), of[first], size),
                 ],
-                names=["doc_id", "n_shingles", "digest", "signature", "keys"],
+                names=["doc_id", "n_shingles", "digest", "signature", "sketch", "keys"],
             )
 
     return run
@@ -161,7 +160,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _may_link(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     def side(x: str) -> DataFrame:
-        return classes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"bits_{x}"))
+        return classes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"bits_{x}"))
 
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_similar, "a long, b long")
 
@@ -270,7 +269,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text")
     frequent = bit_filter(texts.mapInArrow(_frequent, "bit long"))
-    sets = saved(texts.mapInArrow(_sets(frequent), "doc_id long, n_shingles long, digest long, signature binary, keys array<long>"))
+    sets = saved(texts.mapInArrow(_sets(frequent), "doc_id long, n_shingles long, digest long, signature binary, sketch binary, keys array<long>"))
     equal = ["n_shingles", "digest"]
     least = sets.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
     classes = sets.where("n_shingles > 0").join(least, equal).where("doc_id = first_id")

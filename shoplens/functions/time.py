@@ -14,8 +14,8 @@ MS_PER_AGE_YEAR = 31_536_000_000
 
 
 def epoch_ms_day(ts_ms: Column) -> Column:
-    """UTC calendar day ``yyyy-MM-dd`` of an epoch-millisecond time."""
-    return F.date_from_unix_date(F.floor(ts_ms / _MS_PER_DAY).cast("int")).cast("string")
+    """UTC calendar day ``yyyy-MM-dd`` of an epoch-millisecond time; null for times beyond all calendar days."""
+    return F.date_from_unix_date(F.floor(ts_ms / _MS_PER_DAY).try_cast("int")).cast("string")
 
 
 def epoch_ms_hour(ts_ms: Column) -> Column:

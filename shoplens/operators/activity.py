@@ -43,6 +43,10 @@ def _event_ms(v: Column) -> Column:
     return F.when(is_integer_value(v, "$.ts"), F.try_variant_get(v, "$.ts", "bigint")).otherwise(from_text)
 
 
+# Epoch milliseconds of 10000-01-01.
+MS_YEAR_10000 = 253_402_300_800_000
+
+
 def parse_page_log(messages: DataFrame) -> DataFrame:
     """Parse every message; valid ones get typed fields, the others a ``reject_reason``.
 
@@ -55,7 +59,9 @@ def parse_page_log(messages: DataFrame) -> DataFrame:
     )
     mid = F.try_variant_get(v, "$.common.mid", "string")
     mid_ok = is_string_value(v, "$.common.mid") & (F.length(mid) > 0)
-    ts = _event_ms(v)
+    ms = _event_ms(v)
+    # Nanoseconds sent by mistake lie beyond every calendar day; such a message has no usable time.
+    ts = F.when(ms.between(-MS_YEAR_10000, MS_YEAR_10000 - 1), ms)
     fields = {f: F.try_variant_get(v, f"$.common.{f}", "string") for f in COMMON_FIELDS}
     parsed = parsed.select(
         "log_partition",

@@ -72,7 +72,7 @@ def parse_cdc(messages: DataFrame) -> DataFrame:
             op.alias("type"),
             F.try_variant_get(v, "$.pkNames", "array<string>").alias("pk_names"),
             data.alias("data"),
-            F.coalesce(F.size(data), F.lit(0)).cast("int").alias("n_rows"),
+            F.when(data.isNotNull(), F.size(data)).otherwise(0).cast("int").alias("n_rows"),
             F.try_variant_get(v, "$.es", "bigint").alias("es"),
             F.try_variant_get(v, "$.isDdl", "boolean").alias("is_ddl"),
             reason.alias("reject_reason"),

@@ -222,8 +222,8 @@ def batch_search_pages(spark: SparkSession, tables_dir: str, salt_buckets: int =
     )
     lo = (F.col("startpage").cast("bigint") - 1) * F.col("size") + 1
     hi = F.col("startpage").cast("bigint") * F.col("size")
-    wanted = valid.select("request_id", "dt", "q", F.explode(F.sequence(lo, hi)).alias("rank"))
-    return wanted.join(ranked, ["dt", "q", "rank"]).select("request_id", "rank", "detail_id", "score")
+    wanted = valid.select("request_id", "dt", "q", lo.alias("_lo"), hi.alias("_hi"))
+    return wanted.join(ranked, ["dt", "q"]).where("rank BETWEEN _lo AND _hi").select("request_id", "rank", "detail_id", "score")
 
 
 # DuckDB SQL over ``search_requests``: the tokens of every keyword (DuckDB's form of the token pattern).

@@ -28,23 +28,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A dump written as a few large row groups is read by a few tasks, and the
-    JSON parse after it would run on those tasks alone.  Such a scan is
-    redistributed round-robin first; a dump of many files, the normal case at
-    scale, is left as it is and never shuffled here.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) read the scan as it is.
-        return df
-    return df.repartition(cores) if splits * 2 <= cores else df
+#: Session setting: tasks that parse a topic dump; unset, they follow the splits of its files.
+PARSE_TASKS = "spark.shoplens.parseTasks"
 
 
 def read_messages(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    """Read a topic dump (``log_offset, log_partition, kafka_time, value``) as a batch."""
-    return spread_scan(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, topic)))
+    """Read a topic dump (``log_offset, log_partition, kafka_time, value``) as a batch.
+
+    A dump in one large row group is parsed by one task; :data:`PARSE_TASKS`
+    deals such messages out first.
+    """
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, topic))
+    tasks = spark.conf.get(PARSE_TASKS, None)
+    return messages.repartition(int(tasks)) if tasks else messages

@@ -82,3 +82,22 @@ def test_highlight_keeps_case_and_text(spark):
 
 def test_day_keys():
     assert day_keys("2021-03-01") == ("2021-03-01", "20210301", "2021-02-28")
+
+
+def test_time_beyond_the_calendar_is_set_aside(spark):
+    from shoplens.operators.activity import parse_page_log
+
+    value = '{{"common":{{"mid":"m"}},"page":{{"page_id":"home"}},"ts":{}}}'
+    rows = [(1, 0, None, value.format(1_709_596_800_000)), (2, 0, None, value.format(1_709_596_800_000_000_000))]
+    messages = spark.createDataFrame(rows, "log_offset long, log_partition int, kafka_time timestamp, value string")
+    got = {r["log_offset"]: (r["dt"], r["reject_reason"]) for r in parse_page_log(messages).collect()}
+    assert got == {1: ("2024-03-05", None), 2: (None, "no_ts")}
+
+
+def test_bootstraps_do_not_share_partitions(spark):
+    from shoplens.operators.cdc import snapshot_envelopes
+    from shoplens.streaming.cdc import bootstrap_messages
+
+    rows = spark.createDataFrame([(1, "a")], "id long, name string")
+    parts = {bootstrap_messages(snapshot_envelopes(rows, t)).first()["log_partition"] for t in ("user_info", "base_province")}
+    assert len(parts) == 2 and max(parts) < 0

@@ -30,6 +30,8 @@ from shoplens.sources.tables import read_table
 
 WINDOW = 13
 GRAM = 5
+#: Paths handed over at once; a batch of long texts has a million or more.
+ROWS_OUT = 50_000
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,22 +56,30 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not found:
             continue
         ids, first, length, anchor, path, edges = (np.concatenate(c) for c in zip(*found, strict=True))
+        found.clear()
         order = np.lexsort((ids, path))
         new = runs(path[order])
         source = np.repeat(ids[order][new], np.diff(np.append(new, len(order))))
         settled = np.zeros(len(ids), dtype=bool)
         settled[order] = source < ids[order]
-        sizes = np.where(settled, 0, length)
-        key = np.where(settled, mix(path + np.arange(len(path), dtype=np.uint64)), anchor)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(key.view(np.int64)),
-                pa.array(ids),
-                pa.array(first * 16 + length),
-                as_lists(edges[np.repeat(~settled, length)], np.repeat(np.arange(len(ids)), sizes), len(ids)),
-            ],
-            names=["anchor", "doc_id", "place", "edges"],
-        )
+        key = np.where(settled, mix(path + np.arange(len(path), dtype=np.uint64)), anchor).view(np.int64)
+        begins = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)])
+        for s in range(0, len(ids), ROWS_OUT):
+            rows = slice(s, s + ROWS_OUT)
+            open_ = ~settled[rows]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(key[rows]),
+                    pa.array(ids[rows]),
+                    pa.array(first[rows] * 16 + length[rows]),
+                    as_lists(
+                        edges[begins[s] : begins[min(s + ROWS_OUT, len(ids))]][np.repeat(open_, length[rows])],
+                        np.repeat(np.arange(len(open_)), np.where(open_, length[rows], 0)),
+                        len(open_),
+                    ),
+                ],
+                names=["anchor", "doc_id", "place", "edges"],
+            )
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ JSON null; an empty string is a previous page, not a missing one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.json import is_integer_value, is_object, is_string_value, with_json_variant
@@ -156,3 +156,57 @@ def is_late_entry(allowed_lateness_hours: int) -> Column:
     """
     day_end_s = (F.unix_date(F.to_date("dt")).cast("bigint") + 1) * 86_400
     return F.unix_seconds(F.col("kafka_time")) > day_end_s + allowed_lateness_hours * 3600
+
+
+def page_views(parsed: DataFrame) -> DataFrame:
+    """Page views of :func:`parse_page_log`; messages of equal text are one view, that with the least position.
+
+    The text travels as its digest.  All other fields follow from the text, so
+    repeats collapse before the shuffle.
+    """
+    views = parsed.where(F.col("reject_reason").isNull() & F.col("has_page")).select(
+        F.sha2("value", 256).alias("text_digest"), "mid", "ts", "page_id", is_entry().alias("opens"), "log_partition", "log_offset"
+    )
+    once = views.groupBy("text_digest", "mid", "ts", "page_id", "opens").agg(F.min(F.struct("log_partition", "log_offset")).alias("m"))
+    return once.select("mid", "ts", "page_id", "opens", "m.*")
+
+
+def visits(views: DataFrame) -> DataFrame:
+    """One row per visit: an entry page and the device's later views up to its next entry page.
+
+    A busy device is never sorted as a whole.  Its views are sorted hour by
+    hour, and each hour learns from a short list of hours which visit was open
+    when it began.
+    """
+    at = F.struct("ts", "log_partition", "log_offset")
+    opened = F.when(F.col("opens"), at)
+    views = views.withColumn("hour", F.floor(F.col("ts") / 3_600_000))
+    by_time = Window.partitionBy("mid", "hour").orderBy("ts", "log_partition", "log_offset").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("mid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = views.groupBy("mid", "hour").agg(F.max(opened).alias("last_opened"))
+    open_before = hours.select("mid", "hour", F.last("last_opened", ignorenulls=True).over(earlier).alias("open_before"))
+    placed = (
+        views.withColumn("own", F.last(opened, ignorenulls=True).over(by_time))
+        .join(open_before, ["mid", "hour"])
+        .withColumn("visit", F.coalesce("own", "open_before"))
+        .where(F.col("visit").isNotNull())
+    )
+    view = F.struct("ts", "log_partition", "log_offset", "page_id")
+    grouped = placed.groupBy("mid", "visit").agg(F.min(view).alias("first"), F.max(view).alias("last"), F.count("*").alias("views"))
+    return grouped.select(
+        F.col("visit.log_partition").alias("log_partition"), F.col("visit.log_offset").alias("log_offset"), "mid",
+        F.col("first.ts").alias("start_ts"), F.col("last.ts").alias("end_ts"), "views",
+        F.col("first.page_id").alias("entry_page"), F.col("last.page_id").alias("exit_page"),
+    )
+
+
+def retention(entries: DataFrame) -> DataFrame:
+    """Per day of first sighting and number of days since: devices active again, and their share of all that began that day."""
+    active = entries.select("mid", F.floor(F.col("ts") / 86_400_000).cast("int").alias("day")).distinct()
+    cohorts = active.withColumn("first_day", F.min("day").over(Window.partitionBy("mid")))
+    counts = cohorts.groupBy("first_day", (F.col("day") - F.col("first_day")).alias("day_number")).agg(F.count("*").alias("devices"))
+    cohort = F.max(F.when(F.col("day_number") == 0, F.col("devices"))).over(Window.partitionBy("first_day"))
+    return counts.withColumn("cohort", cohort).select(
+        F.date_from_unix_date("first_day").cast("string").alias("first_dt"), "day_number", "devices", "cohort",
+        (F.col("devices") / F.col("cohort")).alias("rate"),
+    )

@@ -7,13 +7,13 @@ is a change row at its 0-based position, every value as text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.json import is_object, is_string_value, with_json_variant
 from shoplens.functions.keys import dim_rowkey
-from shoplens.functions.time import timestamp_text_utc
+from shoplens.functions.time import epoch_ms_day, timestamp_text_utc
 
 # Tables routed to fact topics and to dimension tables.
 FACT_TABLES = ["order_info", "order_detail"]
@@ -125,15 +125,47 @@ def change_rows(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def fact_topic() -> Column:
+    """The topic of a fact row, by its table and operation."""
+    suffix = F.create_map(*[x for k, s in FACT_OPS.items() for x in (F.lit(k), F.lit(s))])
+    return F.concat(F.lit("DWD_"), F.upper("table"), F.lit("_"), suffix[F.col("type")])
+
+
+def late_facts(rows: DataFrame, limit_seconds: int) -> DataFrame:
+    """Per topic and commit day with late facts: facts that reached the broker more than ``limit_seconds`` after their commit.
+
+    Copies of a message count once; facts without a commit time are left out.
+    """
+    facts = rows.where(F.col("table").isin(FACT_TABLES) & F.col("type").isin(list(FACT_OPS)) & F.col("es").isNotNull())
+    once = facts.select("log_partition", "log_offset", "pos", "kafka_time", "es", fact_topic().alias("topic")).distinct()
+    delay = F.try_subtract(F.floor(F.unix_micros("kafka_time") / 1000), F.col("es"))
+    counts = once.groupBy("topic", epoch_ms_day(F.col("es")).alias("dt")).agg(
+        F.count_if(delay > limit_seconds * 1000).alias("late"), F.count("*").alias("facts"), F.max(delay).alias("max_delay_ms")
+    )
+    return counts.where("late > 0 AND dt IS NOT NULL")
+
+
+def field_history(updates: DataFrame, fields: list[str]) -> DataFrame:
+    """Every change that gave one of ``fields`` another merged value, with the value before and after.
+
+    ``updates`` are snapshot and change cell updates.  Blank cells are absent
+    from them, so the previous cell of an id is its merged value.  A copy of a
+    message repeats a value and so changes nothing.
+    """
+    cells = updates.select("id", "op", "seq", F.explode(F.map_filter("cells", lambda k, x: k.isin(fields))).alias("field", "new_value"))
+    before = F.lag("new_value").over(Window.partitionBy("id", "field").orderBy("seq"))
+    changed = cells.withColumn("old_value", before).where("seq.src = 1 AND NOT (old_value <=> new_value)")
+    return changed.select("id", "field", "seq.log_partition", "seq.log_offset", "seq.pos", "op", "seq.es", "old_value", "new_value")
+
+
 def route_facts(rows: DataFrame) -> DataFrame:
     """Fact messages: rows of the fact tables with a known operation, aimed at ``DWD_<TABLE>_<I|U|D>``."""
-    suffix = F.create_map(*[x for k, s in FACT_OPS.items() for x in (F.lit(k), F.lit(s))])
     facts = rows.where(F.col("table").isin(FACT_TABLES) & F.col("type").isin(list(FACT_OPS)))
     return facts.select(
         "log_partition",
         "log_offset",
         "pos",
-        F.concat(F.lit("DWD_"), F.upper("table"), F.lit("_"), suffix[F.col("type")]).alias("topic"),
+        fact_topic().alias("topic"),
         as_bigint(F.try_element_at("row", F.lit("id"))).alias("row_id"),
         F.col("row").alias("payload"),
     )

@@ -295,3 +295,20 @@ def wide_rows(pairs: DataFrame, users: DataFrame, provinces: DataFrame, as_of: s
     """Matched pairs projected, enriched with user and province, in wide-row column order."""
     wide = enrich_province(enrich_user(project_wide(pairs), users, as_of), provinces)
     return wide.select(*WIDE_COLUMNS)
+
+
+def status_progress(headers: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per creation day and status: orders that reached it, and the mean time from their creation.
+
+    An order reaches a status at its earliest commit with it, so repeated and
+    late messages change nothing.
+    """
+    changes = rows.where((F.col("table") == "order_info") & F.col("type").isin("INSERT", "UPDATE") & F.col("es").isNotNull())
+    reached = (
+        changes.select(as_bigint(F.try_element_at("row", F.lit("id"))).alias("id"), F.try_element_at("row", F.lit("order_status")).alias("order_status"), "es")
+        .where("id IS NOT NULL AND order_status != ''").groupBy("id", "order_status").agg(F.min("es").alias("es"))
+    )
+    created = headers.select("id", "create_date", text_time_seconds(F.col("create_time")).alias("created")).where("created IS NOT NULL")
+    return reached.join(created, "id").groupBy("create_date", "order_status").agg(
+        F.count("*").alias("orders"), (F.avg(F.col("es") - F.col("created") * 1000) / 1000).alias("avg_seconds")
+    )

@@ -155,6 +155,22 @@ def shares_rows(amounts: DataFrame, names: list[str], total: str = "total", char
     return out
 
 
+def search_stat(hits: DataFrame) -> DataFrame:
+    """The age and gender charts of a search as ``chart, name, value, total``: five rows, all from one pass over the hits."""
+    age, gender, amt = F.col("user_age"), F.col("user_gender"), amount()
+    parts = {
+        "under_20": age < 20, "20_to_29": (age >= 20) & (age < 30), "30_plus": age >= 30,
+        "male": gender == "M", "female": gender != "M", "age": age.isNotNull(), "gender": gender.isNotNull(),
+    }
+    zero = F.lit(0).cast(MONEY)
+    sums = hits.agg(*[F.coalesce(F.sum(F.when(c, amt)), zero).alias(n) for n, c in parts.items()], F.count("*").alias("total"))
+    rows = [
+        F.struct(F.lit(chart).alias("chart"), F.lit(n).alias("name"), percent(F.col(f"`{n}`"), F.col(chart)).alias("value"), "total")
+        for chart, names in (("age", AGE_BANDS), ("gender", GENDER_NAMES)) for n in names
+    ]
+    return sums.select(F.inline(F.array(*rows)))
+
+
 def age_band_share(hits: DataFrame) -> DataFrame:
     """Percent of sales per age band among hits with an age; always three rows."""
     return shares_rows(age_band_amounts(hits), AGE_BANDS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +101,25 @@ def dau_vs_yesterday(spark: SparkSession, tables_dir: str, metric: str = "dau",
     return visits.groupBy(label.alias("day_label"), "hr").agg(F.count(F.lit(1)).alias("devices"))
 
 
+def dau_hourly_vs_week(spark: SparkSession, tables_dir: str, date: str = "2024-03-12") -> DataFrame:
+    """Hourly first-visit counts of a day (``today``) and of the same weekday a week earlier (``week_ago``)."""
+    day = dt.date.fromisoformat(date)
+    before = (day - dt.timedelta(days=7)).isoformat()
+    label = F.when(F.col("dt") == before, F.lit("week_ago")).otherwise(F.lit("today"))
+    visits = _day_visits(spark, tables_dir, [day.isoformat(), before])
+    return visits.groupBy(label.alias("day_label"), "hr").agg(F.count(F.lit(1)).alias("devices"))
+
+
+def device_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits with their length, duration, entry page and exit page, for bounce and path reports."""
+    return act.visits(act.page_views(parsed_log(spark, tables_dir)))
+
+
+def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each day's new devices come back one, two and more days later."""
+    return act.retention(entries(spark, tables_dir, distinct=False))
+
+
 def device_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First day, hour and time of every device's earliest entry."""
     return act.device_first_seen(entries(spark, tables_dir, distinct=False))

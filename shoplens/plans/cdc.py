@@ -100,6 +100,16 @@ def dim_user_current_with_deletes(spark: SparkSession, tables_dir: str) -> DataF
     return _user_rows(cdc.merge_dimension(updates, apply_deletes=True))
 
 
+def dim_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a user's gender and birthday, for audits of the column-wise merge."""
+    return cdc.field_history(dimension_updates(spark, tables_dir, "user_info"), ["gender", "birthday"])
+
+
+def cdc_late_facts(spark: SparkSession, tables_dir: str, limit_seconds: int = 600) -> DataFrame:
+    """Facts that reach the broker later than an order row waits for its partner, per topic and day."""
+    return cdc.late_facts(change_rows(spark, tables_dir, tables=cdc.FACT_TABLES), limit_seconds)
+
+
 def province_rows(rows: DataFrame) -> DataFrame:
     """Province columns read from merged cells."""
     return rows.select(

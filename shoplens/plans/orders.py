@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shoplens.operators import orders as ops
 from shoplens.operators.cdc import as_bigint
 from shoplens.plans import cdc as cdc_plans
+from shoplens.session import scratch_dir
+from shoplens.sinks.tables import stored_by_day
 
 DEFAULT_DAY = "2024-03-05"
 # The moment ages are measured at.
@@ -114,6 +116,17 @@ def order_wide_day(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAY
     return order_wide_build(spark, tables_dir, as_of).where(F.col("create_date") == date)
 
 
+def order_status_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each day's orders reached each status, and how long after their creation."""
+    rows = cdc_plans.change_rows(spark, tables_dir, tables=["order_info"])
+    return ops.status_progress(order_headers(spark, tables_dir), rows)
+
+
+def stored_wide(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The wide table, written by creation day and read back."""
+    return stored_by_day(order_wide_build(spark, tables_dir, as_of), scratch_dir(spark, "order-wide"), "create_date")
+
+
 def order_wide_dim_gaps(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Wide lines whose user or province is not in the current dimensions."""
     wide = order_wide_build(spark, tables_dir, as_of).select("detail_id", "order_id", "user_id", "province_id")

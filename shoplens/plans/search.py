@@ -98,6 +98,12 @@ def sale_detail_report(
     }
 
 
+def sale_detail_stat(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Total and charts of one search, read from the searched day of the stored wide table."""
+    day = s.with_tokens(order_plans.stored_wide(spark, tables_dir).where(F.col("create_date") == date))
+    return s.search_stat(day.where(s.holds_all(F.col("_tokens"), s.keyword_terms(keyword))))
+
+
 def search_page(
     spark: SparkSession,
     tables_dir: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,8 +30,13 @@ def build_session(master: str | None = None, app_name: str = "shoplens", conf: d
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; jobs need one to cut lineage."""
+    """The shared checkpoint folder the cluster names; jobs need one to cut lineage.
+
+    Only a session on one machine may go without, and gets a temporary folder.
+    """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        d = tempfile.mkdtemp(prefix="checkpoints-")
     if not d:
         raise RuntimeError("set spark.checkpoint.dir (SparkContext.setCheckpointDir) to a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:

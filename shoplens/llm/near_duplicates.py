@@ -14,8 +14,9 @@ Two documents link when their sets of ``SHINGLE``-word sequences overlap by
 4. Buckets that still hold several groups get a signature tree each: leaves
    hold a bitmap and size of one document, nodes the OR of their bitmaps and the
    range of sizes.  A traversal of node pairs drops those whose greatest
-   possible overlap is too small or that lie in one group, and the document
-   pairs left are compared exactly.
+   possible overlap is too small or that lie in one group.  Trees of small
+   bitmaps first find the members with any possible partner; only these get
+   trees of large bitmaps, and the document pairs left are compared exactly.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.bit_filters import BITS, bit_filter, id_filter, may_hold, perhaps_listed
+from shoplens.llm.bit_filters import BITS, bit_filter, id_filter, may_hold, perhaps_listed, without_ids
 from shoplens.llm.components import connected_components
 from shoplens.llm.lineage import saved
 from shoplens.llm.words import SPACED, Words, as_lists, mix, runs, text_slices
@@ -37,7 +38,7 @@ SHINGLE = 5
 PERCENT = 80
 #: Least bits of a signature per sequence of the set; more bits bound the overlap more closely.
 SIGNATURE_BITS = 8
-#: The same for the first comparison of each member with the first of its bucket.
+#: The same for the first comparison of a bucket's members.
 SKETCH_BITS = 2
 #: Documents of one bucket that meet in one task; larger buckets are split in blocks, compared in pairs.
 BLOCK = 1024
@@ -158,9 +159,18 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _may_link(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` that may link: sizes are compared before any bitmap is moved."""
+
+    def size(x: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"size_{x}"))
+
+    near = F.expr(f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
+    pairs = saved(pairs.join(size("b"), "b").join(size("a"), "a").where(near).select("a", "b"))
+    named = perhaps_listed(sets, id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
+
     def side(x: str) -> DataFrame:
-        return classes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"bits_{x}"))
+        return named.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"bits_{x}"))
 
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_similar, "a long, b long")
 
@@ -203,11 +213,13 @@ def _signature_pairs(sizes: np.ndarray, bits: np.ndarray, groups: np.ndarray, si
     return order[left[may]], order[right[may]]
 
 
-def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Traverse the tree of each bucket; its rows arrive together, at most two blocks of them."""
-    rest: pa.Table | None = None
+def _traversed(names: list[str]):
+    """Traverse the tree of each bucket; its rows arrive together, at most two blocks of them.
 
-    def pairs(table: pa.Table, last: bool) -> tuple[pa.RecordBatch | None, pa.Table | None]:
+    Returns the pairs ``a, b`` that may link, or ``key, doc_id`` of the members in such pairs.
+    """
+
+    def buckets(table: pa.Table, last: bool) -> tuple[pa.RecordBatch, pa.Table]:
         table = table.combine_chunks()
         key, pair, width = (np.asarray(table.column(c)) for c in ("key", "pair", "width"))
         new = np.append(runs(key, pair, width), len(key))
@@ -218,25 +230,31 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for s, e in zip(new[:upto].tolist(), new[1 : upto + 1].tolist(), strict=True):
             if e - s < 2:
                 continue
-            same_width = [_folded(x, width[s]) for x in table.column("signature").slice(s, e - s).to_pylist()]
+            same_width = [_folded(x, width[s]) for x in table.column("bits").slice(s, e - s).to_pylist()]
             bits = np.frombuffer(b"".join(same_width), dtype=_U).reshape(e - s, -1)
             a, b = _signature_pairs(sizes[s:e], bits, groups[s:e], sides[s:e])
-            if len(a):
+            if names == ["a", "b"]:
                 found.append(np.stack([np.minimum(ids[s + a], ids[s + b]), np.maximum(ids[s + a], ids[s + b])]))
+            else:
+                partners = np.unique(np.concatenate([a, b]))
+                found.append(np.stack([np.full(len(partners), key[s]), ids[s + partners]]))
         out = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], names=["a", "b"]), table.slice(new[upto])
+        return pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], names=names), table.slice(new[upto])
 
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        out, rest = pairs(pa.concat_tables([rest, table]) if rest is not None else table, False)
-        yield out
-    if rest is not None and rest.num_rows:
-        yield pairs(rest, True)[0]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            out, rest = buckets(pa.concat_tables([rest, table]) if rest is not None else table, False)
+            yield out
+        if rest is not None and rest.num_rows:
+            yield buckets(rest, True)[0]
 
+    return run
 
-def _across_groups(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that may link in buckets whose members lie in several groups."""
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+def _trees(placed: DataFrame, sets: DataFrame, bitmap: str, bits_each: int, names: list[str]) -> DataFrame:
+    """What :func:`_traversed` finds in buckets whose members lie in several groups."""
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
@@ -248,18 +266,27 @@ def _across_groups(members: DataFrame, classes: DataFrame, groups: DataFrame) ->
         .withColumn("side", F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int")))
     )
     # With several blocks, a block meets itself once, in the pair of its own number.
-    # A tree compares signatures of one width.  The smallest sets of a width may link with
+    # A tree compares bitmaps of one width.  The smallest sets of a width may link with
     # the largest of the width below, and so appear there as well.
-    full = rows.join(classes.select("doc_id", "n_shingles", "signature"), "doc_id")
-    own = 8 * F.length("signature")
-    below = (own > 64) & (F.col("n_shingles") * 2 * SIGNATURE_BITS * PERCENT <= 100 * own)
+    full = rows.join(sets.select("doc_id", "n_shingles", F.col(bitmap).alias("bits")), "doc_id")
+    own = 8 * F.length("bits")
+    below = (own > 64) & (F.col("n_shingles") * 2 * bits_each * PERCENT <= 100 * own)
     width = F.explode(F.when(below, F.array(own, (own / 2).cast("int"))).otherwise(F.array(own)))
     return (
-        full.select("key", "pair", width.alias("width"), "side", "doc_id", "component", "n_shingles", "signature")
-        .repartition("key", "pair", "width").sortWithinPartitions("key", "pair", "width").mapInArrow(_bucket_pairs, "a long, b long").distinct()
+        full.select("key", "pair", width.alias("width"), "side", "doc_id", "component", "n_shingles", "bits")
+        .repartition("key", "pair", "width").sortWithinPartitions("key", "pair", "width")
+        .mapInArrow(_traversed(names), ", ".join(f"{c} long" for c in names)).distinct()
     )
 
 
+def _across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that may link in buckets whose members lie in several groups."""
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    partnered = saved(_trees(placed, sets, "sketch", SKETCH_BITS, ["key", "doc_id"]))
+    named = perhaps_listed(sets, id_filter(partnered.select("doc_id").distinct()))
+    return _trees(placed.join(partnered, ["key", "doc_id"], "left_semi"), named, "signature", SIGNATURE_BITS, ["a", "b"])
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` per document, with the least ``doc_id`` of its group.
 
@@ -272,7 +299,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = saved(texts.mapInArrow(_sets(frequent), "doc_id long, n_shingles long, digest long, signature binary, sketch binary, keys array<long>"))
     equal = ["n_shingles", "digest"]
     least = sets.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
-    classes = sets.where("n_shingles > 0").join(least, equal).where("doc_id = first_id")
+    copies = saved(sets.select("doc_id", *equal).join(least, equal).where("doc_id != first_id").select("doc_id"))
+    classes = without_ids(sets.where("n_shingles > 0").select("doc_id", "keys"), copies)
     by_key = Window.partitionBy("key").orderBy("doc_id")
     shared = (
         classes.select("doc_id", F.explode("keys").alias("key"))
@@ -283,8 +311,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     alike = shared.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("who"))
     members = saved(shared.join(alike.groupBy("n", "who").agg(F.min("key").alias("key")), "key").select("key", "doc_id", "leader"))
     stars = members.where("leader < doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = saved(linked_pairs(saved(_may_link(stars, classes)), texts))
-    more = linked_pairs(saved(_across_groups(members, classes, connected_components(links))), texts)
+    links = saved(linked_pairs(saved(_may_link(stars, sets)), texts))
+    more = linked_pairs(saved(_across_groups(members, sets, connected_components(links))), texts)
     groups = connected_components(links.union(more)).withColumnsRenamed({"node": "first_id", "component": "group"})
     placed = sets.select("doc_id", *equal).join(least, equal, "left").join(groups, "first_id", "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("group", "first_id", "doc_id").alias("component_id"))

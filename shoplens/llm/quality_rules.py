@@ -1,16 +1,19 @@
 """Quality rules: counts of repetition and symbols, and divergence from the language.
 
 Plain rules reject very short and very repetitive texts.  The others are held
-against references: the share of each character class, and of each common word,
-in all documents of their language that pass the plain rules and have few symbols.  The
-Jensen-Shannon distance between a document's shares and the reference is 0 for
-equal shares and 1 for disjoint ones.  Short texts scatter, so a distance is
-only judged from a minimum number of words on.
+against references: the share of each character class, and of each common word
+and all other words together, in all documents of their language that pass the
+plain rules and have few symbols.  The Jensen-Shannon distance between a document's shares and the reference is 0 for
+equal shares and 1 for disjoint ones.  Texts may quote another language, which
+moves the shares of single common words far; the share of all common words together
+hardly changes then, so it has a closer limit of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +32,9 @@ MOST_REPEATED = 50
 FEWER_SYMBOLS = 50
 #: Greatest distances from the language; clean text stays well below both.
 MOST_CHARACTER_DISTANCE = 0.22
-MOST_WORD_DISTANCE = 0.6
-#: Common words from which on their shares are judged.
-LEAST_COMMON_WORDS = 40
+MOST_WORD_DISTANCE = 0.45
+#: Greatest distance of the shares of common and other words.
+MOST_COMMON_DISTANCE = 0.18
 
 #: Languages, at a kilobyte each, up to which the references are sent to all tasks instead of shuffled.
 SMALL_TABLE = 1000
@@ -113,7 +116,9 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         characters = np.bincount(of_byte * (n_classes + 1) + _CLASS[words.bytes], minlength=size * (n_classes + 1)).reshape(size, -1)[:, :n_classes]
         at = np.minimum(np.searchsorted(table, words.hashes), len(table) - 1)
         common = table[at] == words.hashes
-        shares = np.bincount(words.text_of[common] * len(table) + order[at[common]], minlength=size * len(table)).reshape(size, -1)
+        # The last bin counts all other words, so that a text without common words has shares too.
+        bins = np.where(common, order[at], len(table))
+        shares = np.bincount(words.text_of * (len(table) + 1) + bins, minlength=size * (len(table) + 1)).reshape(size, -1)
         begins, ends = words.offsets[:-1], words.offsets[1:]
         yield pa.RecordBatch.from_arrays(
             [
@@ -138,12 +143,17 @@ def _distance(own: str, reference: str) -> str:
     return f"sqrt(greatest(0D, aggregate({terms}, 0D, (a, x) -> a + x)))"
 
 
+def _halves(counts: str) -> str:
+    """SQL for the counts of all common words together and of all others, the last bin."""
+    return f"array(aggregate({counts}, 0L, (a, y) -> a + y) - element_at({counts}, -1), element_at({counts}, -1))"
+
+
 def quality(documents: DataFrame) -> DataFrame:
     """Counts, distances and verdict per row of ``documents`` (``doc_id, text, lang``; other columns are ignored).
 
     Null and empty texts have no words and fail.  A null language is a language
-    of its own.  Distances of texts without any counted character or common
-    word are null, which rejects nothing.
+    of its own.  Distances of texts without any counted character or under
+    ``LEAST_WORDS`` words are null, which rejects nothing.
     """
     lang = F.coalesce(F.col("lang"), F.lit("")).alias("lang")
     measured = saved(documents.select("doc_id", "text", lang).mapInArrow(
@@ -153,7 +163,7 @@ def quality(documents: DataFrame) -> DataFrame:
     judged = measured.withColumn("base_failed", failed)
     sums = [
         F.array(*[F.sum(F.col(c)[k]) for k in range(n)]).alias(f"all_{c}")
-        for c, n in (("characters", len(CHARACTER_CLASSES)), ("common", len(set(COMMON_WORDS))))
+        for c, n in (("characters", len(CHARACTER_CLASSES)), ("common", len(set(COMMON_WORDS)) + 1))
     ]
     plain = (F.col("n_symbols") * FEWER_SYMBOLS < F.col("n_words")) & ~F.col("base_failed")
     languages = saved(judged.where(plain).groupBy("lang").agg(*sums))
@@ -161,14 +171,16 @@ def quality(documents: DataFrame) -> DataFrame:
         languages = F.broadcast(languages)
     near = judged.join(languages, "lang", "left").select(
         "*", F.expr(_distance("characters", "all_characters")).alias("character_distance"),
-        F.when(F.expr("aggregate(common, 0L, (a, x) -> a + x)") >= LEAST_COMMON_WORDS, F.expr(_distance("common", "all_common"))).alias("word_distance"),
+        F.when(F.col("n_words") >= LEAST_WORDS, F.expr(_distance("common", "all_common"))).alias("word_distance"),
+        F.when(F.col("n_words") >= LEAST_WORDS, F.expr(_distance(_halves("common"), _halves("all_common")))).alias("common_distance"),
     )
-    far = (F.coalesce("character_distance", F.lit(0)) > MOST_CHARACTER_DISTANCE) | (F.coalesce("word_distance", F.lit(0)) > MOST_WORD_DISTANCE)
+    limits = {"character_distance": MOST_CHARACTER_DISTANCE, "word_distance": MOST_WORD_DISTANCE, "common_distance": MOST_COMMON_DISTANCE}
+    far = reduce(or_, [F.coalesce(c, F.lit(0)) > most for c, most in limits.items()])
     return near.withColumn("kept", ~F.col("base_failed") & ~far).drop("characters", "common", "all_characters", "all_common")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality rules' counts and verdict for every document."""
     return quality(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance", "common_distance"
     )

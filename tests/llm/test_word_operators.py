@@ -114,6 +114,15 @@ def test_quality_counts_and_verdicts(spark, docs, texts):
     assert not kept.pop(50) and all(kept.values())
 
 
+def test_long_text_without_common_words_is_far_from_its_language(spark):
+    def prose(i: int) -> str:
+        return " ".join(f"{w} {('the', 'of', 'and', 'to')[k % 4]}" if k % 2 else w for k, w in enumerate(sentence(200 + i, 200).split()))
+
+    rows = [(i, prose(i), "en") for i in range(20)] + [(50, sentence(300, 900), "en"), (51, f"{sentence(301, 900)} the of and", "en")]
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not kept.pop(50) and not kept.pop(51) and all(kept.values())
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0

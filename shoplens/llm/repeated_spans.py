@@ -35,7 +35,7 @@ ROWS_OUT = 50_000
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per path: its anchor, its place (16 times the first word plus the number of edges), and a short hash per edge.
+    """One row per path: its anchor, its place (16 times the first word plus the number of edges), and the 64-bit hash of each edge.
 
     A path that a smaller id of the same batch also has comes without edges.
     """
@@ -52,7 +52,7 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             of = words.text_of[at[new]]
             ids = np.asarray(part.column("doc_id"))[of]
             first = at[new] - words.first_word[of]
-            found.append((ids, first, ends - new, anchor[new], mix(total[ends] - total[new]), (whole >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+            found.append((ids, first, ends - new, anchor[new], mix(total[ends] - total[new]), whole.view(np.int64)))
         if not found:
             continue
         ids, first, length, anchor, path, edges = (np.concatenate(c) for c in zip(*found, strict=True))
@@ -91,7 +91,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     number ``start * 2**32 + end``.  Null texts and texts under ``WINDOW`` words repeat nothing.
     """
     paths = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        _paths, "anchor long, doc_id long, place long, edges array<int>"
+        _paths, "anchor long, doc_id long, place long, edges array<long>"
     )
     same_anchor = Window.partitionBy("anchor").orderBy("doc_id")
     met = paths.select(

@@ -6,9 +6,12 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplens.llm import decontamination, near_duplicates, quality_rules, repeated_spans
+from shoplens.llm.words import Words
 from tests.llm.helpers import SCHEMA, odd_documents, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,6 +83,16 @@ def test_repeats_match_a_dictionary_of_windows(docs, texts):
     assert sum(n for _, n, _ in want.values()) > 100
 
 
+def test_windows_with_half_equal_hashes_are_not_repeats(spark):
+    # Made-up texts that share twelve words; the upper halves of their windows' hashes are equal.
+    shared = "a passage of twelve words that many texts share before they differ"
+    rows = [(1, f"{shared} w184020"), (2, f"{shared} w201190")]
+    whole, _ = Words(pa.array([t for _, t in rows])).grams(13)
+    assert whole[0] != whole[1] and whole[0] >> np.uint64(32) == whole[1] >> np.uint64(32)
+    got = repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {1: 0, 2: 0}
+
+
 def test_contamination_matches_a_search_for_every_window(spark, docs, texts):
     items = [(1, sentence(1, 12)), (2, sentence(3, 10).upper()), (3, "one, two!"), (4, None), (5, "..."), (None, sentence(5, 11)), (1, sentence(1, 12)), (6, sentence(7, 15))]
     windows: dict[tuple, set] = {}

@@ -158,8 +158,11 @@ def field_history(updates: DataFrame, fields: list[str]) -> DataFrame:
     return changed.select("id", "field", "seq.log_partition", "seq.log_offset", "seq.pos", "op", "seq.es", "old_value", "new_value")
 
 
-def route_facts(rows: DataFrame) -> DataFrame:
-    """Fact messages: rows of the fact tables with a known operation, aimed at ``DWD_<TABLE>_<I|U|D>``."""
+def route_facts(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Fact messages: rows of the fact tables with a known operation, aimed at ``DWD_<TABLE>_<I|U|D>``.
+
+    ``keep`` names further columns of ``rows`` to carry along.
+    """
     facts = rows.where(F.col("table").isin(FACT_TABLES) & F.col("type").isin(list(FACT_OPS)))
     return facts.select(
         "log_partition",
@@ -168,6 +171,7 @@ def route_facts(rows: DataFrame) -> DataFrame:
         fact_topic().alias("topic"),
         as_bigint(F.try_element_at("row", F.lit("id"))).alias("row_id"),
         F.col("row").alias("payload"),
+        *(keep or []),
     )
 
 

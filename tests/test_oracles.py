@@ -6,10 +6,11 @@ import os
 
 import pytest
 
-from shoplens.plans import activity, cdc, orders, search
+from shoplens.plans import activity, cdc, cube, orders, search
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
+    (cube.sales_cube, cube.SALES_CUBE_SQL),
     (activity.daily_active_devices, activity.DAILY_ACTIVE_DEVICES_SQL),
     (activity.entry_page_counts, activity.ENTRY_PAGE_COUNTS_SQL),
     (activity.dau_total, activity.DAU_TOTAL_SQL),

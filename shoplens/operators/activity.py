@@ -47,11 +47,25 @@ def _event_ms(v: Column) -> Column:
 MS_YEAR_10000 = 253_402_300_800_000
 
 
-def parse_page_log(messages: DataFrame) -> DataFrame:
+def _product_fields(v: Column) -> list[Column]:
+    """The page's item, and the items of the ``displays`` array."""
+    text_item = F.when(is_string_value(v, "$.page.item"), F.try_variant_get(v, "$.page.item", "string"))
+    displays = F.transform(
+        F.try_variant_get(v, "$.displays", "array<variant>"),
+        lambda d: F.struct(F.try_variant_get(d, "$.item_type", "string").alias("item_type"), F.try_variant_get(d, "$.item", "string").alias("item")),
+    )
+    return [
+        F.try_variant_get(v, "$.page.item_type", "string").alias("item_type"), F.try_variant_get(v, "$.page.item", "string").alias("item"),
+        text_item.alias("text_item"), displays.alias("displays"),
+    ]
+
+
+def parse_page_log(messages: DataFrame, products: bool = False) -> DataFrame:
     """Parse every message; valid ones get typed fields, the others a ``reject_reason``.
 
     Narrow (no shuffle): the JSON is parsed once into a VARIANT and each field
-    is read from it.  Keeps ``value`` so rejects can be listed unchanged.
+    is read from it.  Keeps ``value`` so rejects can be listed unchanged.  With
+    ``products`` the item of the page and the displayed items are added.
     """
     v = F.col("_v")
     parsed = with_json_variant(messages, "value", "_v").withColumn(
@@ -78,6 +92,7 @@ def parse_page_log(messages: DataFrame) -> DataFrame:
         .when(~mid_ok, F.lit("no_mid"))
         .otherwise(F.lit("no_ts"))
         .alias("reject_reason"),
+        *(_product_fields(v) if products else []),
     )
     return parsed.withColumn("dt", epoch_ms_day(F.col("ts"))).withColumn("hr", epoch_ms_hour(F.col("ts")))
 
@@ -171,6 +186,16 @@ def page_views(parsed: DataFrame) -> DataFrame:
     return once.select("mid", "ts", "page_id", "opens", "m.*")
 
 
+def keyword_searches(parsed: DataFrame) -> DataFrame:
+    """Keyword searches of a log parsed with ``products``; messages of equal text are one search, that with the least position."""
+    found = parsed.where(F.col("reject_reason").isNull() & F.col("has_page") & (F.col("item_type") == "keyword") & (F.col("text_item") != ""))
+    fields = [F.sha2("value", 256).alias("text_digest"), "mid", "uid", "ts", F.col("text_item").alias("keyword")]
+    once = found.select(*fields, "log_partition", "log_offset").groupBy("text_digest", "mid", "uid", "ts", "keyword").agg(
+        F.min(F.struct("log_partition", "log_offset")).alias("m")
+    )
+    return once.select("m.*", "mid", "uid", "ts", "keyword")
+
+
 def visits(views: DataFrame) -> DataFrame:
     """One row per visit: an entry page and the device's later views up to its next entry page.
 

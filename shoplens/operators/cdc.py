@@ -329,3 +329,22 @@ def merge_dimension(updates: DataFrame, apply_deletes: bool = False) -> DataFram
         deleted = last_ops(updates).where(F.col("last_op") == "DELETE").select("id")
         rows = rows.join(deleted, "id", "left_anti")
     return rows
+
+
+def dimension_differences(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every cell in which a stored dimension ``(id, cells)`` differs from its source, as ``id, field, source_value, dim_value, deleted``.
+
+    The source holds the values of an id's latest update, and none after a
+    DELETE.  Lost, altered and surplus rows of the dimension are all listed.
+    """
+    latest = updates.groupBy("id").agg(F.max_by(F.struct("op", "cells"), "seq").alias("l"))
+    deleted = F.col("l.op") == "DELETE"
+    source = latest.select("id", F.when(~deleted, F.col("l.cells")).alias("source"), deleted.alias("deleted"))
+    none = F.create_map().cast("map<string,string>")
+    rows = source.join(stored.select("id", non_blank_cells(F.col("cells")).alias("dim")), "id", "full").select(
+        "id", F.coalesce("source", none).alias("source"), F.coalesce("dim", none).alias("dim"), F.coalesce("deleted", F.lit(False)).alias("deleted")
+    )
+    cells = rows.select("*", F.explode(F.array_union(F.map_keys("source"), F.map_keys("dim"))).alias("field")).select(
+        "id", "field", F.try_element_at("source", F.col("field")).alias("source_value"), F.try_element_at("dim", F.col("field")).alias("dim_value"), "deleted"
+    )
+    return cells.where(~F.col("source_value").eqNullSafe(F.col("dim_value")))

@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 from shoplens.functions.time import day_keys
 from shoplens.operators import activity as act
 from shoplens.operators.messages import distinct_messages
+from shoplens.session import scratch_dir
+from shoplens.sinks.device_summaries import add_summaries, day_summaries, rolling_devices
 from shoplens.sources.tables import read_messages
 
 DEFAULT_DAY = "2024-03-05"
@@ -18,9 +20,9 @@ DEFAULT_DAY = "2024-03-05"
 DEFAULT_LATENESS_HOURS = 24
 
 
-def parsed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every app log message, parsed."""
-    return act.parse_page_log(read_messages(spark, tables_dir, "page_log"))
+def parsed_log(spark: SparkSession, tables_dir: str, products: bool = False) -> DataFrame:
+    """Every app log message, parsed; with ``products`` also the items it names."""
+    return act.parse_page_log(read_messages(spark, tables_dir, "page_log"), products)
 
 
 def valid_log(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
@@ -187,6 +189,20 @@ def approx_daily_devices(spark: SparkSession, tables_dir: str, relative_sd: floa
     return e.groupBy("dt").agg(F.approx_count_distinct("mid", relative_sd).cast("double").alias("approx_devices"))
 
 
+def active_devices_rolling(spark: SparkSession, tables_dir: str, days: list[str] | None = None) -> DataFrame:
+    """Weekly, monthly and returning active devices per day, estimated from stored daily summaries.
+
+    Visits that arrived after their day had ended are added to the stored summary of that day.
+    """
+    path = scratch_dir(spark, "device-summaries")
+    found = entries(spark, tables_dir, distinct=False).withColumn("late", act.is_late_entry(0))
+    day_summaries(found, "late").write.parquet(f"{path}/arrived")
+    arrived = spark.read.parquet(f"{path}/arrived")
+    for late in (False, True):
+        add_summaries(arrived.where(F.col("late") == late).drop("late"), f"{path}/stored")
+    return rolling_devices(spark, f"{path}/stored", days)
+
+
 def dau_read_day(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAY) -> DataFrame:
     """One day's rows of the daily active device table."""
     day, _, _ = day_keys(date)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import cdc
 from shoplens.operators.messages import distinct_messages
+from shoplens.session import scratch_dir
 from shoplens.sources.ranges import read_by_id_ranges
 from shoplens.sources.tables import read_messages, read_table
+from shoplens.streaming.cdc import read_dimension, updates_to_cells, upsert_cells
 
 
 def parsed_changes(spark: SparkSession, tables_dir: str, tables: list[str] | None = None) -> DataFrame:
@@ -105,6 +107,14 @@ def dim_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.field_history(dimension_updates(spark, tables_dir, "user_info"), ["gender", "birthday"])
 
 
+def dim_user_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells of the stored user dimension that differ from the source, such as personal data the source has cleared or deleted."""
+    updates = dimension_updates(spark, tables_dir, "user_info")
+    path = scratch_dir(spark, "users")
+    upsert_cells(updates_to_cells(updates), path)
+    return cdc.dimension_differences(updates, read_dimension(spark, path))
+
+
 def cdc_late_facts(spark: SparkSession, tables_dir: str, limit_seconds: int = 600) -> DataFrame:
     """Facts that reach the broker later than an order row waits for its partner, per topic and day."""
     return cdc.late_facts(change_rows(spark, tables_dir, tables=cdc.FACT_TABLES), limit_seconds)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.keys import key_bucket
 from shoplens.operators import activity as act
+from shoplens.sinks.device_summaries import add_summaries, day_summaries
 from shoplens.sinks.tables import read_or_empty, upsert_by_key, write_batch_partition
 from shoplens.streaming.common import BatchHook, start_batches
 
@@ -80,6 +81,7 @@ def start_dau_job(
     on_batch_written: BatchHook | None = None,
     state_partitions: int | None = None,
     winner: str = "earliest",
+    summaries_path: str | None = None,
 ) -> StreamingQuery:
     """Start the job on a message stream (see :mod:`shoplens.sources.topics`).
 
@@ -87,6 +89,8 @@ def start_dau_job(
     after its day ended is dropped, as when the day's state has expired.
     ``winner="arrival"`` keeps the visit that reached the broker first
     instead of the earliest event; the set of keys is the same either way.
+    ``summaries_path`` keeps a small summary of each day's devices, from which
+    :func:`shoplens.sinks.device_summaries.rolling_devices` counts weeks and months.
     """
     parsed = act.parse_page_log(messages).observe(
         "page_log",
@@ -99,6 +103,8 @@ def start_dau_job(
         if rejects_path:
             write_batch_partition(act.page_log_rejects(batch), rejects_path, batch_id)
         upsert_first_visits(candidates, table_path, winner)
+        if summaries_path:
+            add_summaries(day_summaries(candidates), summaries_path)
 
     return start_batches(parsed, process, checkpoint_location, trigger, "daily_active_devices", on_batch_written,
                          state_partitions)

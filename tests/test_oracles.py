@@ -6,10 +6,13 @@ import os
 
 import pytest
 
-from shoplens.plans import activity, cdc, cube, orders, search
+from shoplens.plans import activity, cdc, cube, journeys, orders, search
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
+    (journeys.search_outcomes, journeys.SEARCH_OUTCOMES_SQL),
+    (journeys.product_funnel, journeys.PRODUCT_FUNNEL_SQL),
+    (journeys.products_bought_together, journeys.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (cube.sales_cube, cube.SALES_CUBE_SQL),
     (activity.daily_active_devices, activity.DAILY_ACTIVE_DEVICES_SQL),
     (activity.entry_page_counts, activity.ENTRY_PAGE_COUNTS_SQL),

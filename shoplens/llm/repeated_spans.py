@@ -7,11 +7,15 @@ smaller id is a repetition, and the words it covers are removed.
 The graph is kept compact.  Each edge is filed under its anchor, the least hash
 of ``GRAM`` consecutive words inside it; equal edges have equal anchors.  The
 edges around one anchor form an unbranched path through their text and travel
-as one row, about a fifth as many rows as words.  Paths that occur more than once in
-one batch are settled there, so a passage that a third of all documents share
-reaches the shuffle once per batch.  Paths whose anchor only one document has
-end after the first shuffle; the edges of the others are compared one by one,
-and the source coordinates of those that repeat are merged into spans.
+as one row of fixed size, about a fifth as many rows as words.  Most paths end
+there: no other document has their anchor, or an earlier one has the same path.
+Where paths of several documents meet at an anchor but differ, the graph
+branches; only these are taken apart again, at their source coordinates, and
+compared edge by edge.
+
+Paths and edges that occur more than once among those a task holds are settled
+there, so a passage that a third of all documents share reaches the shuffle a
+few times per task.
 """
 
 from __future__ import annotations
@@ -20,28 +24,52 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.bit_filters import id_filter, perhaps_listed
 from shoplens.llm.lineage import saved
-from shoplens.llm.words import SPACED, Words, as_lists, mix, runs, text_slices
+from shoplens.llm.words import SPACED, Words, mix, runs, text_slices
 from shoplens.sources.tables import read_table
 
 WINDOW = 13
 GRAM = 5
-#: Paths handed over at once; a batch of long texts has a million or more.
-ROWS_OUT = 50_000
+#: Paths or edges that a task compares with each other before it hands them over; its memory follows this number.
+ROWS_AT_ONCE = 500_000
+#: Bits of an anchor that travel.  Anchors that meet by chance only send more paths to the comparison of edges.
+ANCHOR_BITS = 48
+
+
+def _settled(names: list[str], key: np.ndarray, ids: np.ndarray, place: np.ndarray, equal: np.ndarray) -> pa.RecordBatch:
+    """A batch of rows, ``repeated`` where a smaller id holds the same ``equal``; these need not meet any other."""
+    order = np.lexsort((ids, equal))
+    new = runs(equal[order])
+    repeated = np.zeros(len(ids), dtype=bool)
+    repeated[order] = np.repeat(ids[order][new], np.diff(np.append(new, len(order)))) < ids[order]
+    # Settled rows go by their document, so that those of one passage spread over all tasks.
+    key = np.where(repeated, ids.view(np.uint64), key)
+    columns = [key.view(np.int64), ids, place, repeated, *([np.where(repeated, 0, equal.view(np.int64))] if "path" in names else [])]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+
+def _together(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Join small parts into some of about :data:`ROWS_AT_ONCE` rows."""
+    found, size = [], 0
+    for part in parts:
+        found.append(part)
+        size += len(part[0])
+        if size >= ROWS_AT_ONCE:
+            yield tuple(np.concatenate(c) for c in zip(*found, strict=True))
+            found, size = [], 0
+    if size:
+        yield tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per path: its anchor, its place (16 times the first word plus the number of edges), and the 64-bit hash of each edge.
+    """One row per path: its anchor, its place (16 times the first word plus the number of edges), and a 64-bit hash of its edges."""
 
-    A path that a smaller id of the same batch also has comes without edges.
-    """
-    for batch in batches:
-        found = []
-        for part in text_slices([batch]):
+    def found() -> Iterator[tuple[np.ndarray, ...]]:
+        for part in text_slices(batches):
             words = Words(part.column("text"), SPACED)
             at, whole, where, anchor = words.anchored(WINDOW, GRAM)
             new = runs(where)
@@ -50,36 +78,40 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.append(new[1:], len(at))
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(whole * (2 * (where - at) + 1).astype(np.uint64), dtype=np.uint64)])
             of = words.text_of[at[new]]
-            ids = np.asarray(part.column("doc_id"))[of]
             first = at[new] - words.first_word[of]
-            found.append((ids, first, ends - new, anchor[new], mix(total[ends] - total[new]), whole.view(np.int64)))
-        if not found:
-            continue
-        ids, first, length, anchor, path, edges = (np.concatenate(c) for c in zip(*found, strict=True))
-        found.clear()
-        order = np.lexsort((ids, path))
-        new = runs(path[order])
-        source = np.repeat(ids[order][new], np.diff(np.append(new, len(order))))
-        settled = np.zeros(len(ids), dtype=bool)
-        settled[order] = source < ids[order]
-        key = np.where(settled, mix(path + np.arange(len(path), dtype=np.uint64)), anchor).view(np.int64)
-        begins = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)])
-        for s in range(0, len(ids), ROWS_OUT):
-            rows = slice(s, s + ROWS_OUT)
-            open_ = ~settled[rows]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(key[rows]),
-                    pa.array(ids[rows]),
-                    pa.array(first[rows] * 16 + length[rows]),
-                    as_lists(
-                        edges[begins[s] : begins[min(s + ROWS_OUT, len(ids))]][np.repeat(open_, length[rows])],
-                        np.repeat(np.arange(len(open_)), np.where(open_, length[rows], 0)),
-                        len(open_),
-                    ),
-                ],
-                names=["anchor", "doc_id", "place", "edges"],
-            )
+            yield anchor[new] >> np.uint64(64 - ANCHOR_BITS), np.asarray(part.column("doc_id"))[of], first * 16 + ends - new, mix(total[ends] - total[new])
+
+    for anchor, ids, place, path in _together(found()):
+        yield _settled(["anchor", "doc_id", "place", "repeated", "path"], anchor, ids, place, path)
+
+
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists, and the number of the list that each is from."""
+    sizes = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.repeat(np.arange(len(lists)), sizes)
+
+
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of the paths at ``places`` of each text, each with its first word."""
+
+    def found() -> Iterator[tuple[np.ndarray, ...]]:
+        for part in text_slices(batches):
+            words = Words(part.column("text"), SPACED)
+            whole, at = words.grams(WINDOW)
+            places, of = _flat(part.column("places"))
+            length = places & 15
+            begins = np.cumsum(length) - length
+            of = np.repeat(of, length)
+            start = np.repeat((places >> 4) - begins, length) + np.arange(len(of))
+            yield whole[np.searchsorted(at, words.first_word[of] + start)], np.asarray(part.column("doc_id"))[of], start
+
+    for edge, ids, start in _together(found()):
+        yield _settled(["edge", "doc_id", "start", "repeated"], edge, ids, start, edge)
+
+
+def _span(start: Column, edges: Column | int) -> Column:
+    """The words that ``edges`` neighbouring edges cover, as one number."""
+    return F.shiftleft(start, 32) + start + WINDOW - 1 + edges
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -90,30 +122,27 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     word ranges of repeated windows, sorted and partly overlapping, each as the
     number ``start * 2**32 + end``.  Null texts and texts under ``WINDOW`` words repeat nothing.
     """
-    paths = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        _paths, "anchor long, doc_id long, place long, edges array<long>"
-    )
-    same_anchor = Window.partitionBy("anchor").orderBy("doc_id")
-    met = paths.select(
-        "*", (F.min("doc_id").over(same_anchor) < F.col("doc_id")).alias("later"), F.lead("doc_id").over(same_anchor).alias("next")
-    ).where("size(edges) = 0 OR later OR next IS NOT NULL")
-    # Settled paths pass as one row each, with an edge of their own.
-    each = met.select("anchor", "doc_id", "place", F.posexplode_outer("edges").alias("k", "edge"))
-    earliest = F.min("doc_id").over(Window.partitionBy("anchor", "edge"))
-    start = (F.shiftright("place", 4) + F.coalesce("k", F.lit(0))).cast("int")
-    end = (start + WINDOW + F.when(F.col("k").isNull(), F.col("place") % 16 - 1).otherwise(0)).cast("int")
-    repeated = each.withColumn("source", earliest).where("k IS NULL OR source < doc_id")
-    return repeated.select("doc_id", (F.shiftleft(start.cast("long"), 32) + end).alias("span")).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("span")).alias("spans")
-    )
+    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    paths = texts.mapInArrow(_paths, "anchor long, doc_id long, place long, repeated boolean, path long")
+    same_path, same_anchor = Window.partitionBy("anchor", "path"), Window.partitionBy("anchor")
+    met = paths.withColumn("repeated", F.col("repeated") | (F.min("doc_id").over(same_path) < F.col("doc_id")))
+    branches = (F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)) & (F.min("path").over(same_anchor) < F.max("path").over(same_anchor))
+    met = met.withColumn("branches", branches).where("repeated OR branches")
+    of_text = saved(met.groupBy("doc_id").agg(F.collect_list(F.when(F.col("repeated"), F.col("place"))).alias("whole"), F.collect_list(F.when(~F.col("repeated"), F.col("place"))).alias("places")))
+
+    places = of_text.where("size(places) > 0").select("doc_id", "places")
+    edges = perhaps_listed(texts, id_filter(places)).join(places, "doc_id").mapInArrow(_edges, "edge long, doc_id long, start long, repeated boolean")
+    earlier = F.min("doc_id").over(Window.partitionBy("edge")) < F.col("doc_id")
+    single = edges.withColumn("earlier", earlier).where("repeated OR earlier").groupBy("doc_id").agg(F.collect_set(_span(F.col("start"), 1)).alias("single"))
+    spans = F.concat(F.transform("whole", lambda p: _span(F.shiftright(p, 4), p % 16)), F.coalesce("single", F.array().cast("array<long>")))
+    return of_text.select("doc_id", "whole").join(single, "doc_id", "left").select("doc_id", F.array_sort(F.array_distinct(spans)).alias("spans")).where("size(spans) > 0")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         words = Words(part.column("text"), SPACED)
         spans = part.column("spans")
-        flat = spans.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        of = np.repeat(np.arange(len(spans)), np.nan_to_num(spans.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
+        flat, of = _flat(spans)
         cover = np.zeros(len(words.starts) + 1, np.int64)
         np.add.at(cover, words.first_word[of] + (flat >> 32), 1)
         np.add.at(cover, words.first_word[of] + (flat & 0xFFFFFFFF), -1)

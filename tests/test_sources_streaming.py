@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+from shoplens.sinks.device_summaries import rolling_devices
 from shoplens.sources.ranges import id_range_predicates, read_by_id_ranges
 from shoplens.sources.topics import read_message_stream
 from shoplens.streaming.cdc import bootstrap_messages, read_dimension, start_cdc_job
@@ -68,6 +69,7 @@ def test_dau_job_can_keep_the_first_arrival(spark, work_dir):
     land(spark, messages(spark, [log("m", ms("2024-03-05 10:00:00"), ch="first")]), landing)
     land(spark, messages(spark, [log("m", ms("2024-03-05 09:00:00"), ch="earlier")], start_offset=1), landing)
     q = start_dau_job(read_message_stream(spark, landing, 1), table, f"{work_dir}/ck", trigger="available_now",
-                      winner="arrival")
+                      winner="arrival", summaries_path=f"{work_dir}/summaries")
     q.awaitTermination()
     assert [(r["hr"], r["ch"]) for r in read_dau_table(spark, table).collect()] == [("10", "first")]
+    assert [tuple(r) for r in rolling_devices(spark, f"{work_dir}/summaries").collect()] == [("2024-03-05", 1.0, 1.0, 0.0)]

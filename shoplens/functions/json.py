@@ -46,6 +46,8 @@ def with_json_variant(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     The parse comes out of a one-element generator.  Filters on fields read
     from it cannot be pushed below a generator, so the optimizer does not copy
     the parse into every predicate of a pushed-down filter, which would parse
-    each message once per predicate.
+    each message once per predicate.  Of repeated keys in an object the last
+    counts, as in most JSON readers; the session is told so here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.explode(F.array(json_variant(text_col))).alias(out_col))

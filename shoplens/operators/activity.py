@@ -196,8 +196,8 @@ def keyword_searches(parsed: DataFrame) -> DataFrame:
     return once.select("m.*", "mid", "uid", "ts", "keyword")
 
 
-def visits(views: DataFrame) -> DataFrame:
-    """One row per visit: an entry page and the device's later views up to its next entry page.
+def views_in_visits(views: DataFrame) -> DataFrame:
+    """Views with their ``visit``, the position of the entry page that opened it, and their ``hour``.
 
     A busy device is never sorted as a whole.  Its views are sorted hour by
     hour, and each hour learns from a short list of hours which visit was open
@@ -210,12 +210,17 @@ def visits(views: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("mid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = views.groupBy("mid", "hour").agg(F.max(opened).alias("last_opened"))
     open_before = hours.select("mid", "hour", F.last("last_opened", ignorenulls=True).over(earlier).alias("open_before"))
-    placed = (
+    return (
         views.withColumn("own", F.last(opened, ignorenulls=True).over(by_time))
         .join(open_before, ["mid", "hour"])
         .withColumn("visit", F.coalesce("own", "open_before"))
         .where(F.col("visit").isNotNull())
     )
+
+
+def visits(views: DataFrame) -> DataFrame:
+    """One row per visit: an entry page and the device's later views up to its next entry page."""
+    placed = views_in_visits(views)
     view = F.struct("ts", "log_partition", "log_offset", "page_id")
     grouped = placed.groupBy("mid", "visit").agg(F.min(view).alias("first"), F.max(view).alias("last"), F.count("*").alias("views"))
     return grouped.select(
@@ -225,6 +230,43 @@ def visits(views: DataFrame) -> DataFrame:
     )
 
 
+def visit_steps(views: DataFrame, path: list[str]) -> DataFrame:
+    """``start_ts, step`` per visit: how many pages of ``path`` it showed in turn, whatever lay between.
+
+    Each hour of a visit is followed on its own, from every step that the visit
+    may have reached before.  The hours are then put together, so a visit of
+    very many views is never sorted as a whole.
+    """
+    followed = views_in_visits(views).withColumn("at", F.struct("ts", "log_partition", "log_offset"))
+    in_turn = Window.partitionBy("mid", "visit", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    for length in range(len(path)):
+        shown = {}
+        for start in range(len(path) - length):
+            here = F.col("page_id").eqNullSafe(path[start + length])
+            before = F.max(f"shown_{start}_{start + length}").over(in_turn) if length else F.lit(True)
+            shown[f"shown_{start}_{start + length + 1}"] = here & F.coalesce(before, F.lit(False))
+        followed = followed.withColumns(shown)
+    reached = [
+        sum((F.max(f"shown_{start}_{end}").cast("int") for end in range(start + 1, len(path) + 1)), F.lit(start)).alias(f"from_{start}")
+        for start in range(len(path))
+    ]
+    hours = followed.groupBy("mid", "visit", "hour").agg(*reached)
+    after = F.array(*[f"from_{start}" for start in range(len(path))], F.lit(len(path)))
+    whole = hours.groupBy("mid", "visit").agg(F.array_sort(F.collect_list(F.struct("hour", after.alias("after")))).alias("hours"))
+    step = F.aggregate("hours", F.lit(0), lambda reached, h: F.get(h["after"], reached))
+    return whole.select(F.col("visit.ts").alias("start_ts"), step.alias("step"))
+
+
+def visit_funnel(steps: DataFrame, path: list[str]) -> DataFrame:
+    """Visits of :func:`visit_steps` that reach each step of ``path``, per day on which they start."""
+    ended = steps.groupBy(epoch_ms_day(F.col("start_ts")).alias("dt"), "step").count()
+    pages = F.array(F.lit(None).cast("string"), *map(F.lit, path))
+    days = ended.groupBy("dt").agg(F.collect_list(F.struct("step", "count")).alias("ended"))  # one entry per step
+    each = days.select("dt", "ended", F.posexplode(pages).alias("step", "page_id"))
+    visits = F.expr("aggregate(ended, 0L, (n, e) -> n + if(e.step >= step, e.count, 0L))")
+    return each.select("dt", "step", "page_id", visits.alias("visits"))
+
+
 def retention(entries: DataFrame) -> DataFrame:
     """Per day of first sighting and number of days since: devices active again, and their share of all that began that day."""
     active = entries.select("mid", F.floor(F.col("ts") / 86_400_000).cast("int").alias("day")).distinct()

@@ -8,6 +8,8 @@ join window (600 s by default), inclusive.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,26 +93,25 @@ def insert_rows(rows: DataFrame, table: str) -> DataFrame:
 
 
 def latest_per_id(rows: DataFrame) -> DataFrame:
-    """One change row per id: the one of the latest (kafka_time, partition, offset, pos).
+    """One change row per id: the one of the latest (kafka_time, partition, offset, pos), with the id's first arrival.
 
     A partial aggregate, so a re-sent message collapses map-side.
     """
     order = F.struct("kafka_time", "log_partition", "log_offset", "pos")
     return rows.groupBy("_id").agg(
-        F.max_by("row", order).alias("row"), F.max("kafka_time").alias("kafka_time")
+        F.max_by("row", order).alias("row"), F.max("kafka_time").alias("kafka_time"), F.min("kafka_time").alias("first_arrival")
     ).withColumnRenamed("_id", "id")
 
 
 POSITION_COLUMNS = ["kafka_time", "log_partition", "log_offset", "pos"]
 
 
-def bind_headers(latest: DataFrame, keep: bool = False) -> DataFrame:
+def bind_headers(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed header columns from a row map, plus the creation date and hour split from its text.
 
-    With ``keep`` the message position columns are carried along.
+    The columns named in ``keep`` are carried along.
     """
     r = F.col("row")
-    extra = POSITION_COLUMNS if keep else []
 
     def txt(name: str) -> Column:
         return F.try_element_at(r, F.lit(name))
@@ -128,17 +129,16 @@ def bind_headers(latest: DataFrame, keep: bool = False) -> DataFrame:
         txt("operate_time").alias("operate_time"),
         split_create_date(create_time).alias("create_date"),
         split_create_hour(create_time).alias("create_hour"),
-        *extra,
+        *keep,
     )
 
 
-def bind_lines(latest: DataFrame, keep: bool = False) -> DataFrame:
+def bind_lines(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed line columns from a row map; text is kept exactly.
 
-    With ``keep`` the message position columns are carried along.
+    The columns named in ``keep`` are carried along.
     """
     r = F.col("row")
-    extra = POSITION_COLUMNS if keep else []
 
     def txt(name: str) -> Column:
         return F.try_element_at(r, F.lit(name))
@@ -152,18 +152,18 @@ def bind_lines(latest: DataFrame, keep: bool = False) -> DataFrame:
         txt("sku_name").alias("sku_name"),
         txt("create_time").alias("create_time"),
         *[money(txt(a)).alias(a) for a in LINE_AMOUNTS[1:]],
-        *extra,
+        *keep,
     )
 
 
-def order_headers(rows: DataFrame) -> DataFrame:
+def order_headers(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed header per order id, from the latest INSERT message of that id."""
-    return bind_headers(latest_per_id(insert_rows(rows, "order_info")))
+    return bind_headers(latest_per_id(insert_rows(rows, "order_info")), keep)
 
 
-def order_lines(rows: DataFrame) -> DataFrame:
+def order_lines(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed line per line id, from the latest INSERT message of that id."""
-    return bind_lines(latest_per_id(insert_rows(rows, "order_detail")))
+    return bind_lines(latest_per_id(insert_rows(rows, "order_detail")), keep)
 
 
 def _pair_columns(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +17,8 @@ from shoplens.session import scratch_dir
 from shoplens.sinks.device_summaries import add_summaries, day_summaries, rolling_devices
 from shoplens.sources.tables import read_messages
 
+#: Pages from a product to its payment.
+PURCHASE_PATH = ("good_detail", "cart", "trade", "payment")
 DEFAULT_DAY = "2024-03-05"
 # How long after its day ends a day's dedup state is kept by the bounded job.
 DEFAULT_LATENESS_HOURS = 24
@@ -117,6 +121,12 @@ def device_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.visits(act.page_views(parsed_log(spark, tables_dir)))
 
 
+def visit_funnel(spark: SparkSession, tables_dir: str, path: Sequence[str] = PURCHASE_PATH) -> DataFrame:
+    """How many of each day's visits get from a product page through cart and checkout to payment."""
+    views = act.page_views(parsed_log(spark, tables_dir))
+    return act.visit_funnel(act.visit_steps(views, list(path)), list(path))
+
+
 def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each day's new devices come back one, two and more days later."""
     return act.retention(entries(spark, tables_dir, distinct=False))
@@ -372,3 +382,20 @@ DAU_DAILY_SERIES_SQL = VALID_PAGE_LOG_SQL + """
 , fresh AS (SELECT first_dt AS dt, count(*) AS n FROM (SELECT mid, min(dt) AS first_dt FROM entries GROUP BY mid) GROUP BY 1)
 SELECT daily.dt, devices, coalesce(n, 0) AS new_devices, entries FROM daily LEFT JOIN fresh USING (dt)
 """
+
+# DuckDB SQL: visits per day and step of the default path, with a letter for each of its pages.
+VISIT_FUNNEL_SQL = VALID_PAGE_LOG_SQL + """
+, views AS (
+  SELECT * FROM valid WHERE has_page QUALIFY row_number() OVER (PARTITION BY value ORDER BY log_partition, log_offset) = 1
+), placed AS (
+  SELECT *, sum(CAST(is_entry AS INTEGER)) OVER (PARTITION BY mid ORDER BY ts, log_partition, log_offset) AS visit FROM views
+), visits AS (
+  SELECT arg_min(dt, ts) AS dt,
+         string_agg(CASE page_id WHEN 'good_detail' THEN 'a' WHEN 'cart' THEN 'b' WHEN 'trade' THEN 'c' WHEN 'payment' THEN 'd' ELSE '-' END, ''
+                    ORDER BY ts, log_partition, log_offset) AS shown
+  FROM placed WHERE visit > 0 GROUP BY mid, visit
+), steps AS (
+  SELECT * FROM (VALUES (0, NULL, '%'), (1, 'good_detail', '%a%'), (2, 'cart', '%a%b%'), (3, 'trade', '%a%b%c%'), (4, 'payment', '%a%b%c%d%')) s(step, page_id, form)
+)
+SELECT dt, step, steps.page_id, count(*) FILTER (WHERE shown LIKE form) AS visits FROM visits, steps GROUP BY ALL
+"""

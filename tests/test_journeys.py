@@ -36,6 +36,27 @@ def test_visits_cross_hours_and_midnight(spark):
     }
 
 
+def test_visit_steps_in_turn(spark):
+    # Made-up visits: pages out of turn, steps in different hours, and a page shown twice on the path.
+    t = ms("2024-03-01 23:10:00")
+    hour = 3_600_000
+    seen = {"a": "x y x z", "b": "y x", "c": "x q x y z", "d": "q q"}
+    views = [
+        (mid, t + k * hour // 2, page, k == 0, 0, 10 * i + k) for i, (mid, pages) in enumerate(seen.items()) for k, page in enumerate(pages.split())
+    ] + [("e", t, None, True, 0, 90)]
+    views = spark.createDataFrame(views, "mid string, ts long, page_id string, opens boolean, log_partition int, log_offset long")
+    steps = act.visit_steps(views, ["x", "y", "x", "z"])
+    assert sorted(r["step"] for r in steps.collect()) == [0, 0, 1, 2, 4]
+    assert rows_of(act.visit_funnel(steps, ["x", "y", "x", "z"])) == {
+        ("2024-03-01", 0, None, 5), ("2024-03-01", 1, "x", 3), ("2024-03-01", 2, "y", 2), ("2024-03-01", 3, "x", 1), ("2024-03-01", 4, "z", 1),
+    }
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    text = '{"common":{"mid":"a","mid":"b"},"ts":1,"ts":2}'
+    assert [(r["mid"], r["ts"], r["reject_reason"]) for r in act.parse_page_log(messages(spark, [text])).collect()] == [("b", 2, None)]
+
+
 def test_retention_counts_a_device_once_a_day(spark):
     days = [("a", 1), ("a", 1), ("a", 3), ("b", 1), ("c", 3)]
     entries = spark.createDataFrame([(m, ms(f"2024-03-0{d} 10:00:00")) for m, d in days], "mid string, ts long")

@@ -6,10 +6,12 @@ import os
 
 import pytest
 
-from shoplens.plans import activity, cdc, cube, journeys, orders, search
+from shoplens.plans import activity, cdc, cube, journeys, orders, reports, search
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
+    (activity.visit_funnel, activity.VISIT_FUNNEL_SQL),
+    (reports.daily_report_revisions, reports.DAILY_REPORT_REVISIONS_SQL),
     (journeys.search_outcomes, journeys.SEARCH_OUTCOMES_SQL),
     (journeys.product_funnel, journeys.PRODUCT_FUNNEL_SQL),
     (journeys.products_bought_together, journeys.PRODUCTS_BOUGHT_TOGETHER_SQL),

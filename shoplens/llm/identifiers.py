@@ -1,41 +1,47 @@
 """Personal data in texts: fixed patterns, and identifiers found through their context.
 
 E-mail and IP addresses, payment cards and phone numbers have fixed forms.  They
-also serve as seeds for identifiers without a known form.  A value after a label,
-as in ``member no: AB-1234``, is an instance, and the label is a pattern.  Labels
-that mostly precede known personal data gain confidence, their values do in
-turn, and so do further labels of the same values.  After ``ROUNDS`` rounds,
-values with a digit after labels of high confidence are reported as ``id``.
+and long hexadecimal keys are the seeds for identifiers without a known form.  The one,
+two and three words before a value are patterns, as in ``my member number is
+AB-1234``.  A pattern's confidence is the share of all its occurrences in the corpus
+that personal data follows; values after patterns of high confidence count as
+personal data in turn and speak for further patterns.  After ``ROUNDS`` rounds, the
+values with a digit after such patterns are reported as ``id``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.bit_filters import id_filter, perhaps_listed
+from shoplens.llm.bit_filters import BITS, bit_filter, id_filter, may_hold, perhaps_listed
 from shoplens.llm.lineage import saved
-from shoplens.llm.words import text_slices
+from shoplens.llm.words import ALPHANUMERIC, Words, text_slices
 from shoplens.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-#: Confidence from which on a label's values are reported, and the values it must have.
+#: Confidence from which on a pattern's values are reported, and the different values it must have.
 LEAST_CONFIDENCE, LEAST_VALUES = 0.5, 3
+#: Words of the longest pattern, and characters of the shortest value.
+PATTERN_WORDS, VALUE_LENGTH = 3, 4
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A number that fails as a whole fails from any later digit too, so matches start at its first digit.
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: A value after a colon, equals or number sign, and the one or two words before that.
-_VALUE = re.compile(r"[:=#] ?[\"']?([\w.@+-]{4,64})")
-_LABEL = re.compile(r"(?<![^\W\d_])[^\W\d_]{2,20}(?: [^\W\d_]{2,20})?(?= ?\Z)")
-_LABEL_REACH = 43
+_FROM_DIGIT = re.compile(r"[0-9][\w.@+-]*+")
+_IN_VALUE = re.compile(r"[\w.@+-]")
+#: Hexadecimal keys of 128 bits or more, with letters and digits.
+_KEY = re.compile(r"(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{32,}", re.I)
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -75,42 +81,107 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
-_VALUES = "array<struct<label: string, value: string, start: int, end: int, known: boolean>>"
+_VALUES = "array<struct<patterns: array<long>, value: long, start: int, end: int, fixed: boolean, known: boolean>>"
+_SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+_VALUE_TYPE = pa.list_(
+    pa.struct(
+        [("patterns", pa.list_(pa.int64())), ("value", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("fixed", pa.bool_()), ("known", pa.bool_())]
+    )
+)
+
+
+def _values(text: str, fixed: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, bool]]:
+    """``start, end, is_fixed`` in order: the spans of fixed form, and other values with a digit."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted((s, e) for _, s, e in fixed):
+        if merged and start < merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    others, done = [], 0
+    for m in _FROM_DIGIT.finditer(text):
+        start, end = m.span()
+        while start > done and _IN_VALUE.match(text, start - 1):
+            start -= 1
+        done = end
+        while text[end - 1] in ".@+-":
+            end -= 1
+        while text[start] in ".@+-":
+            start += 1
+        near = bisect_left(merged, (end,)) - 1
+        if end - start >= VALUE_LENGTH and (near < 0 or merged[near][1] <= start):
+            others.append((start, end))
+    yield from sorted([(s, e, True) for s, e in merged] + [(s, e, False) for s, e in others])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    value_type = pa.list_(pa.struct([("label", pa.string()), ("value", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("known", pa.bool_())]))
     for part in text_slices(batches):
+        words = Words(part.column("text"), ALPHANUMERIC, lower=True)
+        hashes = []  # of the patterns of each length, by their first word
+        for n in range(1, PATTERN_WORDS + 1):
+            grams, at = words.grams(n)
+            hashes.append(np.zeros(len(words.starts), np.int64))
+            hashes[-1][at] = grams.view(np.int64)
         spans, values = [], []
-        for text in part.column("text").to_pylist():
-            own = fixed_spans(text or "")
-            labelled = []
-            for m in _VALUE.finditer(text or ""):
-                start, end = m.span(1)
-                label = _LABEL.search(text, max(0, m.start() - _LABEL_REACH), m.start())
-                known = any(s < end and start < e for _, s, e in own)
-                if label and (known or any(c.isdigit() for c in m.group(1))):
-                    labelled.append({"label": label.group().lower(), "value": m.group(1), "start": start, "end": end, "known": known})
+        for t, text in enumerate(part.column("text").to_pylist()):
+            text = text or ""
+            own, found = fixed_spans(text), []
+            at, offset = 0, int(words.offsets[t])
+            for start, end, fixed in _values(text, own):
+                offset += len(text[at:start].encode())
+                at = start
+                word = int(np.searchsorted(words.starts, offset))
+                before = [int(hashes[n - 1][word - n]) for n in range(1, PATTERN_WORDS + 1) if word - n >= words.first_word[t]]
+                value = text[start:end]
+                number = int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), "little", signed=True)
+                found.append({"patterns": before, "value": number, "start": start, "end": end, "fixed": fixed, "known": fixed or bool(_KEY.fullmatch(value))})
             spans.append([{"kind": k, "start": s, "end": e} for k, s, e in own])
-            values.append(labelled)
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, span_type), pa.array(values, value_type)], names=["doc_id", "base", "labelled"])
+            values.append(found)
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, _SPAN_TYPE), pa.array(values, _VALUE_TYPE)], names=["doc_id", "base", "found"])
+
+
+def occurrences(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern, total``: how often a word follows each of ``patterns`` (``pattern``) in all texts.
+
+    Tasks count the patterns that a filter of fixed size lets pass, so some others are counted too.
+    """
+    wanted = bit_filter(patterns.select(F.shiftrightunsigned("pattern", 64 - BITS).alias("bit")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            words = Words(part.column("text"), ALPHANUMERIC, lower=True)
+            for n in range(1, PATTERN_WORDS + 1):
+                grams, at = words.grams(n)
+                followed = at + n < words.first_word[1:][words.text_of[at]]
+                grams = grams[followed]
+                grams, counts = np.unique(grams[may_hold(wanted, (grams >> np.uint64(64 - BITS)).astype(np.int64))], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["pattern", "total"])
+
+    return documents.select("text").mapInArrow(run, "pattern long, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
 
 
-def confident_labels(values: DataFrame) -> DataFrame:
-    """``label, confidence`` of the labels whose values are personal data, from ``label, value, known``.
+def confident_patterns(documents: DataFrame, values: DataFrame) -> DataFrame:
+    """``pattern, confidence`` of the patterns that personal data mostly follows, from ``patterns, value, known``.
 
-    Values are counted by label first, so a label or value with very many rows
-    joins as one.  A label's confidence is the mean score of its distinct values;
-    a known value scores 1, any other the mean confidence of its labels.
+    Equal pairs of pattern and value are counted first.  Patterns that values follow too rarely
+    to ever be confident, such as common words, are left out before the rounds.
     """
-    edges = saved(values.groupBy("label", "value").agg(F.max(F.col("known").cast("double")).alias("known")))
-    score = edges.withColumn("score", F.col("known"))
-    for _ in range(ROUNDS):
-        labels = score.groupBy("label").agg(F.avg("score").alias("confidence"), F.count("*").alias("n"))
-        onward = edges.join(labels, "label").groupBy("value").agg(F.avg("confidence").alias("mean"))
-        score = edges.join(onward, "value").select("label", "value", "known", F.greatest("known", "mean").alias("score"))
-    return saved(labels.where((F.col("confidence") >= LEAST_CONFIDENCE) & (F.col("n") >= LEAST_VALUES)).select("label", "confidence"))
+    pairs = values.select(F.explode("patterns").alias("pattern"), "value", "known").groupBy("pattern", "value").agg(
+        F.count("*").alias("n"), F.max(F.col("known").cast("double")).alias("known")
+    )
+    pairs = saved(pairs)
+    sums = pairs.groupBy("pattern").agg(F.sum("n").alias("followed"), F.count("*").alias("different")).where(F.col("different") >= LEAST_VALUES)
+    sums = saved(sums)
+    possible = sums.join(occurrences(documents, sums), "pattern").where(F.col("followed") >= LEAST_CONFIDENCE * F.col("total")).select("pattern", "total")
+    edges = saved(pairs.join(possible, "pattern"))
+    scored = edges.withColumn("score", F.col("known"))
+    for k in range(ROUNDS):
+        share = F.least(F.lit(1.0), F.sum(F.col("n") * F.col("score")) / F.max("total"))
+        confident = saved(scored.groupBy("pattern").agg(share.alias("confidence")).where(F.col("confidence") >= LEAST_CONFIDENCE))
+        if k < ROUNDS - 1:
+            best = edges.join(confident, "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
+            scored = edges.join(best, "value", "left").withColumn("score", F.greatest("known", F.coalesce("best", F.lit(0.0))))
+    return confident
 
 
 def identifiers(documents: DataFrame) -> DataFrame:
@@ -118,13 +189,14 @@ def identifiers(documents: DataFrame) -> DataFrame:
 
     ``base`` holds the spans (``kind, start, end``, in code points) of the fixed
     patterns by kind and start, ``added`` those of kind ``id`` found by context,
-    which never overlap the others.  Null texts count as empty.
+    which never overlap the others.  Null texts count as empty; an empty table gives an empty one.
     """
-    found = saved(documents.select("doc_id", "text").mapInArrow(_scan, f"doc_id long, base {_SPANS}, labelled {_VALUES}"))
-    each = found.select("doc_id", F.explode("labelled").alias("v")).select("doc_id", "v.*")
-    labels = confident_labels(each)
+    found = saved(documents.select("doc_id", "text").mapInArrow(_scan, f"doc_id long, base {_SPANS}, found {_VALUES}"))
+    each = found.select("doc_id", F.explode("found").alias("v")).select("doc_id", "v.*")
+    patterns = confident_patterns(documents, each).select("pattern")
     span = F.struct(F.lit("id").alias("kind"), "start", "end")
-    added = each.where("NOT known").join(labels, "label").groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("added"))
+    after = each.where("NOT fixed").select("doc_id", "start", "end", F.explode("patterns").alias("pattern"))
+    added = after.join(patterns, "pattern").groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("added"))
     return found.select("doc_id", "base").join(added, "doc_id", "left").withColumn("added", F.coalesce("added", F.expr(f"CAST(array() AS {_SPANS})")))
 
 
@@ -141,22 +213,25 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redacted(documents: DataFrame) -> DataFrame:
     """``documents`` with every span of personal data replaced by its kind, as in ``[EMAIL]``; ``doc_id`` must be unique."""
-    spans = saved(identifiers(documents).where("size(base) + size(added) > 0").select("doc_id", F.concat("base", "added").alias("_spans")))
+    own_spans = "_spans"
+    while own_spans in documents.columns:
+        own_spans += "_"
+    spans = saved(identifiers(documents).where("size(base) + size(added) > 0").select("doc_id", F.concat("base", "added").alias(own_spans)))
     named = id_filter(spans)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, own in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
+            for text, own in zip(batch.column("text").to_pylist(), batch.column(own_spans).to_pylist(), strict=True):
                 done, parts = 0, []
                 for s in sorted(own or [], key=lambda s: (s["start"], -s["end"])):
                     if s["start"] >= done:
                         parts += [text[done : s["start"]], f"[{s['kind'].upper()}]"]
                     done = max(done, s["end"])
                 texts.append(text if not parts else "".join([*parts, text[done:]]))
-            rest = batch.drop_columns(["_spans"])
+            rest = batch.drop_columns([own_spans])
             yield rest.set_column(rest.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
     # Only texts that may have personal data are shuffled to meet their spans.
-    touched = perhaps_listed(documents, named).join(spans, "doc_id", "left").select(*documents.columns, "_spans")
+    touched = perhaps_listed(documents, named).join(spans, "doc_id", "left").select(*documents.columns, own_spans)
     return touched.mapInArrow(run, documents.schema).unionByName(perhaps_listed(documents, named, listed=False))

@@ -43,6 +43,7 @@ SIDE_WORDS = frozenset(
 MAIN_WORDS = frozenset("article articlebody body content copy entry main post story text".split())
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+_EMPTY_COMMENT = re.compile(r"<!---?>")
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -96,8 +97,9 @@ class Page:
             if tag_at < 0:
                 break
             if source.startswith("<!--", tag_at):
+                empty = _EMPTY_COMMENT.match(source, tag_at)
                 end = source.find("-->", tag_at + 4)
-                at = end + 3 if end >= 0 else size
+                at = empty.end() if empty else end + 3 if end >= 0 else size
                 continue
             tag = _TAG.match(source, tag_at)
             if not tag:
@@ -116,6 +118,8 @@ class Page:
                     self._flush()
                     self._close((name,))
                 continue
+            if name == "svg" and tag.group(3).endswith("/"):  # only foreign elements can close themselves
+                continue
             if name in UNREAD:
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(source, at)
                 at = end.end() if end else size

@@ -40,6 +40,25 @@ def test_context_discovers_identifiers(spark):
     }
 
 
+def test_context_in_prose_and_long_values(spark):
+    # Made-up contacts, keys and numbers; "the" comes before an address too, but mostly before other words.
+    key = "0a1b2c3d" * 10
+    rows = [(i, f"write to reach me under user{i}@mail.example or the user{i}@mail.example, the day the rain came, ref 20{i:02}") for i in range(6)]
+    rows += [(10, "reach me under AB-1234-XYZ, the 4711th"), (11, f'token = "{key}1"'), (12, f'token = "{key}2é"'), (13, f"token={key}3"), (14, f"token: {'k9-' * 40}z"), (15, "ref 2099")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: [text[s["start"] : s["end"]] for s in r["added"]] for r in identifiers.identifiers(docs).collect() for text in [dict(rows)[r["doc_id"]]]}
+    assert {i: v for i, v in found.items() if v} == {10: ["AB-1234-XYZ"], 11: [f"{key}1"], 12: [f"{key}2é"], 13: [f"{key}3"], 14: ["k9-" * 40 + "z"]}
+    clean = {r["doc_id"]: r["text"] for r in identifiers.redacted(docs).collect()}
+    assert clean[12] == 'token = "[ID]"' and clean[15] == "ref 2099"
+    assert identifiers.identifiers(docs.limit(0)).count() == 0
+
+
+def test_elements_that_close_themselves_and_empty_comments():
+    for gap in ("<svg/>", "<!-->", "<!--->", "<svg viewBox='0 0 1 1' />", "<!-- x -->"):
+        page = main_text.Page(f"<article><p>One</p>{gap}<p>Two</p></article>")
+        assert [t for t in page.texts if t] == ["One", "Two"]
+
+
 def test_main_text(spark):
     story = "<h1>Rain &amp; wind</h1><p>It  rained\nall <b>day</b>.<p>Yes.<ul><li>One</li></ul>"
     pages = [

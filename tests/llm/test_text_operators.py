@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -103,12 +106,44 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((r["score"] >= 0.5) == (r["toxic"] == 1) for r in scored if r["toxic"] is not None)
 
 
-def test_perplexity_keeps_clean_text(spark):
-    words = sentence(0, 50).split()
-    rows = [(i, " ".join(np.random.default_rng(i).choice(words, 150)), "en") for i in range(60)] + [(100, "#%$ " * 100, "en"), (101, None, None), (102, "", "en")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    got = {r["doc_id"]: r["kept"] for r in perplexity.judged(docs, docs.where("doc_id < 40")).collect()}
-    assert not got[100] and not got[101] and not got[102]
-    assert sum(got[i] for i in range(60)) >= 57
-    model = np.exp(perplexity.train(docs)).reshape(-1, perplexity.SYMBOLS)
-    assert np.allclose(model.sum(axis=1), 1, atol=1e-4)
+def _plain_perplexity(trained: list[str], text: str) -> float:
+    """The same model, word by word over dictionaries."""
+    pairs = Counter(p for t in trained if t.split() for p in pairwise(["<", *t.lower().split(), ">"]))
+    follows = Counter(w for _, w in pairs)
+
+    def discounts(counts):
+        n = [max(sum(c == k for c in counts), 1) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+
+    own, lower = discounts(pairs.values()), discounts(follows.values())
+    rest = sum(lower[min(k, 3) - 1] for k in follows.values()) / len(pairs) / (len(follows) + 1)
+    total = 0.0
+    for v, w in pairwise(["<", *text.lower().split(), ">"]):
+        below = (follows[w] - lower[min(follows[w], 3) - 1]) / len(pairs) + rest if follows[w] else rest
+        after = [n for (a, _), n in pairs.items() if a == v]
+        share = sum(own[min(n, 3) - 1] for n in after) / sum(after) if after else 1.0
+        seen = (pairs[v, w] - own[min(pairs[v, w], 3) - 1]) / sum(after) if pairs[v, w] else 0.0
+        total += math.log(seen + share * below)
+    return math.exp(-total / (len(text.split()) + 1))
+
+
+@pytest.mark.parametrize("sent", [0, 40, 1 << 18])
+def test_perplexity_equals_plain_model(spark, monkeypatch, sent):
+    monkeypatch.setattr(perplexity, "SENT_WEIGHTS", sent)
+    words = sentence(0, 30).split()
+    texts = [" ".join(np.random.default_rng(i).choice(words, 40)) for i in range(12)] + ["", None, "unseen words only", f"{words[0]} new {words[1]} {words[1]}"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["perplexity"] for r in perplexity.perplexities(docs, perplexity.Model(docs.where("doc_id < 8"))).collect()}
+    assert got == {i: pytest.approx(_plain_perplexity(texts[:8], t)) if t else None for i, t in enumerate(texts)}
+
+
+def test_perplexity_rejects_shuffled_words(spark):
+    # Made-up sentences from a fixed stock, in order and with their words shuffled.
+    stock = [sentence(i, 8) for i in range(30)]
+    rows = [(i, " ".join(np.random.default_rng(i).choice(stock, 15)), "en") for i in range(200)]
+    mixed = [(1000 + i, " ".join(np.random.default_rng(i).permutation(t.split())), "en") for i, t, _ in rows]
+    docs = spark.createDataFrame([*rows, *mixed, (5000, None, None), (5001, "", "en")], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in perplexity.judged(docs, docs.where("doc_id < 150")).where("kept").collect()}
+    assert len(kept & set(range(200))) >= 190 and not kept - set(range(200))
+    assert perplexity.judged(docs.limit(0), docs.limit(0)).count() == 0

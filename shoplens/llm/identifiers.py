@@ -81,11 +81,11 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
-_VALUES = "array<struct<patterns: array<long>, value: long, start: int, end: int, fixed: boolean, known: boolean>>"
+_VALUES = "array<struct<patterns: array<struct<pattern: long, near: long>>, value: long, start: int, end: int, fixed: boolean, known: boolean>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 _VALUE_TYPE = pa.list_(
     pa.struct(
-        [("patterns", pa.list_(pa.int64())), ("value", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("fixed", pa.bool_()), ("known", pa.bool_())]
+        [("patterns", pa.list_(pa.struct([("pattern", pa.int64()), ("near", pa.int64())]))), ("value", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("fixed", pa.bool_()), ("known", pa.bool_())]
     )
 )
 
@@ -114,6 +114,22 @@ def _values(text: str, fixed: list[tuple[str, int, int]]) -> Iterator[tuple[int,
     yield from sorted([(s, e, True) for s, e in merged] + [(s, e, False) for s, e in others])
 
 
+class _Patterns:
+    """The patterns before each word of a text, and how often they occur in it."""
+
+    def __init__(self, hashes: list[np.ndarray], first: int, end: int):
+        self.first, self.hashes = first, hashes
+        self.counts = [dict(zip(*(x.tolist() for x in np.unique(h[first : max(end - n, first)], return_counts=True)), strict=True)) for n, h in enumerate(hashes, 1)]
+
+    def before(self, word: int) -> list[dict[str, int]]:
+        """``pattern, near`` for each length; ``near`` is the number of occurrences when first asked for, then 0."""
+        own = [(k, int(h[word - k - 1])) for k, h in enumerate(self.hashes) if word - k - 1 >= self.first]
+        out = [{"pattern": pattern, "near": self.counts[k].get(pattern, 0)} for k, pattern in own]
+        for k, pattern in own:
+            self.counts[k][pattern] = 0
+        return out
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         words = Words(part.column("text"), ALPHANUMERIC, lower=True)
@@ -126,15 +142,15 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t, text in enumerate(part.column("text").to_pylist()):
             text = text or ""
             own, found = fixed_spans(text), []
-            at, offset = 0, int(words.offsets[t])
+            at, offset, patterns = 0, int(words.offsets[t]), None
             for start, end, fixed in _values(text, own):
                 offset += len(text[at:start].encode())
                 at = start
                 word = int(np.searchsorted(words.starts, offset))
-                before = [int(hashes[n - 1][word - n]) for n in range(1, PATTERN_WORDS + 1) if word - n >= words.first_word[t]]
+                patterns = patterns or _Patterns(hashes, int(words.first_word[t]), int(words.first_word[t + 1]))
                 value = text[start:end]
                 number = int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), "little", signed=True)
-                found.append({"patterns": before, "value": number, "start": start, "end": end, "fixed": fixed, "known": fixed or bool(_KEY.fullmatch(value))})
+                found.append({"patterns": patterns.before(word), "value": number, "start": start, "end": end, "fixed": fixed, "known": fixed or bool(_KEY.fullmatch(value))})
             spans.append([{"kind": k, "start": s, "end": e} for k, s, e in own])
             values.append(found)
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, _SPAN_TYPE), pa.array(values, _VALUE_TYPE)], names=["doc_id", "base", "found"])
@@ -164,14 +180,15 @@ def confident_patterns(documents: DataFrame, values: DataFrame) -> DataFrame:
     """``pattern, confidence`` of the patterns that personal data mostly follows, from ``patterns, value, known``.
 
     Equal pairs of pattern and value are counted first.  Patterns that values follow too rarely
-    to ever be confident, such as common words, are left out before the rounds.
+    to ever be confident are left out before the rounds.  Common words are so already in the texts
+    that have values, so few patterns are counted in all texts.
     """
-    pairs = values.select(F.explode("patterns").alias("pattern"), "value", "known").groupBy("pattern", "value").agg(
-        F.count("*").alias("n"), F.max(F.col("known").cast("double")).alias("known")
+    pairs = values.select(F.inline("patterns"), "value", "known").groupBy("pattern", "value").agg(
+        F.count("*").alias("n"), F.sum("near").alias("near"), F.max(F.col("known").cast("double")).alias("known")
     )
     pairs = saved(pairs)
-    sums = pairs.groupBy("pattern").agg(F.sum("n").alias("followed"), F.count("*").alias("different")).where(F.col("different") >= LEAST_VALUES)
-    sums = saved(sums)
+    sums = pairs.groupBy("pattern").agg(F.sum("n").alias("followed"), F.sum("near").alias("near"), F.count("*").alias("different"))
+    sums = saved(sums.where((F.col("different") >= LEAST_VALUES) & (F.col("followed") >= LEAST_CONFIDENCE * F.col("near"))))
     possible = sums.join(occurrences(documents, sums), "pattern").where(F.col("followed") >= LEAST_CONFIDENCE * F.col("total")).select("pattern", "total")
     edges = saved(pairs.join(possible, "pattern"))
     scored = edges.withColumn("score", F.col("known"))
@@ -195,7 +212,7 @@ def identifiers(documents: DataFrame) -> DataFrame:
     each = found.select("doc_id", F.explode("found").alias("v")).select("doc_id", "v.*")
     patterns = confident_patterns(documents, each).select("pattern")
     span = F.struct(F.lit("id").alias("kind"), "start", "end")
-    after = each.where("NOT fixed").select("doc_id", "start", "end", F.explode("patterns").alias("pattern"))
+    after = each.where("NOT fixed").select("doc_id", "start", "end", F.explode("patterns.pattern").alias("pattern"))
     added = after.join(patterns, "pattern").groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("added"))
     return found.select("doc_id", "base").join(added, "doc_id", "left").withColumn("added", F.coalesce("added", F.expr(f"CAST(array() AS {_SPANS})")))
 

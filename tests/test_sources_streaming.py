@@ -9,6 +9,7 @@ from shoplens.sources.ranges import id_range_predicates, read_by_id_ranges
 from shoplens.sources.topics import read_message_stream
 from shoplens.streaming.cdc import bootstrap_messages, read_dimension, start_cdc_job
 from shoplens.streaming.dau import read_dau_table, start_dau_job
+from shoplens.streaming.order_wide import order_streams
 from shoplens.operators import cdc
 from tests.helpers import envelope, log, messages, ms
 
@@ -64,6 +65,15 @@ def test_cdc_job_takes_bootstrap_then_changes(spark, work_dir):
     assert cells == {"id": "1", "gender": "F", "birthday": "2000-01-01"}
 
 
+def test_order_streams_parse_each_message_once(spark, monkeypatch):
+    parsed, parse = [], cdc.parse_cdc
+    monkeypatch.setattr(cdc, "parse_cdc", lambda wanted: parsed.append(wanted.count()) or parse(wanted))
+    row = {"id": "1", "order_id": "1", "create_time": "2024-03-05 10:00:00"}
+    tables = ["order_info", "order_detail", "order_detail", "user_info"]
+    lines, headers = order_streams(messages(spark, [envelope(t, "INSERT", [row]) for t in tables]))
+    assert (lines.count(), headers.count(), sorted(parsed)) == (2, 1, [1, 2])
+
+
 def test_dau_job_can_keep_the_first_arrival(spark, work_dir):
     landing, table = f"{work_dir}/landing", f"{work_dir}/table"
     land(spark, messages(spark, [log("m", ms("2024-03-05 10:00:00"), ch="first")]), landing)

@@ -65,6 +65,15 @@ def test_cdc_job_takes_bootstrap_then_changes(spark, work_dir):
     assert cells == {"id": "1", "gender": "F", "birthday": "2000-01-01"}
 
 
+def test_cdc_job_decodes_its_rows_once_for_all_outputs(spark, work_dir, monkeypatch):
+    kept, updates = [], cdc.cell_updates
+    monkeypatch.setattr(cdc, "cell_updates", lambda rows, table: kept.append(rows.is_cached) or updates(rows, table))
+    land(spark, messages(spark, [envelope("user_info", "INSERT", [{"id": "1", "gender": "F"}])]), f"{work_dir}/landing")
+    dims = {t: f"{work_dir}/{t}" for t in ("user_info", "base_province")}
+    start_cdc_job(read_message_stream(spark, f"{work_dir}/landing"), dims, f"{work_dir}/ck", trigger="available_now").awaitTermination()
+    assert kept == [True, True]
+
+
 def test_order_streams_parse_each_message_once(spark, monkeypatch):
     parsed, parse = [], cdc.parse_cdc
     monkeypatch.setattr(cdc, "parse_cdc", lambda wanted: parsed.append(wanted.count()) or parse(wanted))

@@ -32,6 +32,8 @@ ROUNDS = 3
 LEAST_CONFIDENCE, LEAST_VALUES = 0.5, 3
 #: Words of the longest pattern, and characters of the shortest value.
 PATTERN_WORDS, VALUE_LENGTH = 3, 4
+#: Before all texts, patterns are counted in one text of so many: what is too common there is so in all.
+COUNTED_FIRST = (256, 16)
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A number that fails as a whole fails from any later digit too, so matches start at its first digit.
@@ -180,8 +182,9 @@ def confident_patterns(documents: DataFrame, values: DataFrame) -> DataFrame:
     """``pattern, confidence`` of the patterns that personal data mostly follows, from ``patterns, value, known``.
 
     Equal pairs of pattern and value are counted first.  Patterns that values follow too rarely
-    to ever be confident are left out before the rounds.  Common words are so already in the texts
-    that have values, so few patterns are counted in all texts.
+    to ever be confident are left out before the rounds.  Common words already are in the texts
+    that have values, or in a part of all texts: a pattern occurs in all at least as often as in a part.
+    So those counted in all texts are few, and about as rare as the values after them.
     """
     pairs = values.select(F.inline("patterns"), "value", "known").groupBy("pattern", "value").agg(
         F.count("*").alias("n"), F.sum("near").alias("near"), F.max(F.col("known").cast("double")).alias("known")
@@ -189,6 +192,10 @@ def confident_patterns(documents: DataFrame, values: DataFrame) -> DataFrame:
     pairs = saved(pairs)
     sums = pairs.groupBy("pattern").agg(F.sum("n").alias("followed"), F.sum("near").alias("near"), F.count("*").alias("different"))
     sums = saved(sums.where((F.col("different") >= LEAST_VALUES) & (F.col("followed") >= LEAST_CONFIDENCE * F.col("near"))))
+    for one_in in COUNTED_FIRST:
+        part = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+        rare = F.col("followed") >= LEAST_CONFIDENCE * F.coalesce("total", F.lit(0))
+        sums = saved(sums.join(occurrences(part, sums), "pattern", "left").where(rare).drop("total"))
     possible = sums.join(occurrences(documents, sums), "pattern").where(F.col("followed") >= LEAST_CONFIDENCE * F.col("total")).select("pattern", "total")
     edges = saved(pairs.join(possible, "pattern"))
     scored = edges.withColumn("score", F.col("known"))

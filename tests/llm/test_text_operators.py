@@ -56,6 +56,22 @@ def test_context_in_prose_and_long_values(spark):
     assert identifiers.identifiers(docs.limit(0)).count() == 0
 
 
+def test_common_words_are_not_counted_in_all_texts(spark, monkeypatch):
+    # Made-up addresses; "stone" stands once in every text, and before an address in four.
+    rows = [(i, f"stone user{i}@mail.example" if i < 4 else "a stone falls") for i in range(2000)]
+    totals = []
+
+    def counted(documents, patterns, count=identifiers.occurrences):
+        found = count(documents, patterns)
+        totals.append(found.join(patterns, "pattern").agg(F.max("total")).first()[0])
+        return found
+
+    monkeypatch.setattr(identifiers, "occurrences", counted)
+    found = identifiers.identifiers(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.agg(F.sum(F.size("base")), F.sum(F.size("added"))).first() == (4, 0)
+    assert (totals[-1] or 0) <= 8
+
+
 def test_elements_that_close_themselves_and_empty_comments():
     for gap in ("<svg/>", "<!-->", "<!--->", "<svg viewBox='0 0 1 1' />", "<!-- x -->"):
         page = main_text.Page(f"<article><p>One</p>{gap}<p>Two</p></article>")
